@@ -1,0 +1,54 @@
+"""Leaf values of item records read from page text.
+
+The value profile must see every element without children directly under an
+item record, including fields that no entity map reads, so the page is
+walked by a small Arrow-batched helper instead of a fixed schema.  Each page
+is handled on its own inside the task that holds it.
+"""
+
+from __future__ import annotations
+
+import xml.etree.ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stockwright.functions.columns import value_kind
+
+ITEM_TAGS = ("ItemInventoryRet", "ItemInventoryAssemblyRet", "ItemServiceRet")
+LEAF = T.ArrayType(T.StructType([T.StructField("field", T.StringType()),
+                                 T.StructField("value", T.StringType())]))
+ALWAYS_TEXT = ("EditSequence",)
+
+
+def _page_leaves(payload: str | None) -> list[dict]:
+    if payload is None:
+        return []
+    try:
+        root = ET.fromstring(payload)
+    except ET.ParseError:
+        return []
+    out = []
+    for msgs in root:
+        for response in msgs:
+            for record in response:
+                if record.tag not in ITEM_TAGS:
+                    continue
+                for child in record:
+                    if len(child) == 0:
+                        out.append({"field": child.tag, "value": child.text or ""})
+    return out
+
+
+@F.pandas_udf(LEAF)
+def direct_leaves(payloads: pd.Series) -> pd.Series:
+    """(field, value) of every childless element directly under an item record of a page."""
+    return payloads.map(_page_leaves)
+
+
+def leaf_kind(field: Column, value: Column) -> Column:
+    """INTEGER, DECIMAL or STRING; version tokens and empty values are always STRING."""
+    return (F.when(field.isin(*ALWAYS_TEXT) | (value == ""), F.lit("STRING"))
+            .otherwise(value_kind(value)))

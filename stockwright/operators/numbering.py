@@ -23,7 +23,7 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "rank",
     ordered = df.sort(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = ordered.select("*", F.shiftright(mid, _LOCAL_BITS).alias("_part"),
-                            F.bitwise_and(mid, F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))
+                            mid.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

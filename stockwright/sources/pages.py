@@ -211,7 +211,12 @@ def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False)
     msgs = F.col("x.QBXMLMsgsRs")
     resp_cols = [msgs.getField(f.response) for f in table.feeds]
     well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
-    response = F.coalesce(*resp_cols) if len(resp_cols) > 1 else resp_cols[0]
+    present = F.greatest(*[F.coalesce(c.isNotNull(), F.lit(False)) for c in resp_cols]) \
+        if len(resp_cols) > 1 else resp_cols[0].isNotNull()
+
+    def attribute(a: str) -> Column:
+        vals = [c.getField(a) for c in resp_cols]
+        return F.coalesce(*vals) if len(vals) > 1 else vals[0]
     name = None
     for f, c in zip(table.feeds, resp_cols):
         name = (F.when(c.isNotNull(), F.lit(f.response)) if name is None
@@ -223,19 +228,19 @@ def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False)
                                    {t: F.col(f"_at_{t}") for t in f.record_tags})
         records = (F.when(c.isNotNull(), ordered) if records is None
                    else records.when(c.isNotNull(), ordered))
-    code = response.getField("_statusCode")
+    code = attribute("_statusCode")
     out = parsed.select(
         *base,
         well_formed.alias("well_formed"),
-        (well_formed & response.isNotNull()).alias("has_response"),
+        (well_formed & present).alias("has_response"),
         F.when(well_formed, name).alias("response"),
         F.when(well_formed, F.trim(code).try_cast("int")).alias("status_code"),
-        F.when(well_formed, response.getField("_statusSeverity")).alias("status_severity"),
-        F.when(well_formed, response.getField("_statusMessage")).alias("status_message"),
-        F.when(well_formed, response.getField("_iteratorID")).alias("iterator_id"),
-        F.when(well_formed, F.trim(response.getField("_iteratorRemainingCount")).try_cast("long"))
+        F.when(well_formed, attribute("_statusSeverity")).alias("status_severity"),
+        F.when(well_formed, attribute("_statusMessage")).alias("status_message"),
+        F.when(well_formed, attribute("_iteratorID")).alias("iterator_id"),
+        F.when(well_formed, F.trim(attribute("_iteratorRemainingCount")).try_cast("long"))
         .alias("remaining"),
-        F.when(well_formed & response.isNotNull(), records).alias("records"))
+        F.when(well_formed & present, records).alias("records"))
     accepted = F.col("has_response") & (F.col("status_code") == OK_CODE)
     empty = F.col("has_response") & F.col("status_code").isin(*EMPTY_CODES)
     return out.select(
