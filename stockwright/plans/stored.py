@@ -301,3 +301,16 @@ def parameterized_sql(spark: SparkSession, folder: str, sql: str = DEMAND_BY_CUS
     views = {t: read_table(spark, folder, t)
              for t in ("order_state", "order_line_state", "inventory_state")}
     return query.parameterized_sql(spark, sql, list(args), views)
+
+
+def parent_gated_children(spark: SparkSession, folder: str) -> DataFrame:
+    """The BOM table after an item sync: accepted assemblies' lines replaced by their
+    winning version's lines, every other stored line kept."""
+    from stockwright.functions.columns import normalize_timestamp
+    from stockwright.operators.entities import ITEM_TAGS, r, text
+    from stockwright.plans.feeds import records_of
+    from stockwright.plans.sync import gated_bom
+    recs = records_of(spark, folder, pg.ITEM_PAGES).filter(F.col("record_tag").isin(*ITEM_TAGS))
+    winners = pg.winning_versions(recs, text("ListID"), normalize_timestamp(r("TimeModified")))
+    return gated_bom(read_table(spark, folder, "bom_state"), winners).select(
+        "list_id", "reference_list_id", "quantity")
