@@ -53,11 +53,11 @@ def modified_since(spark: SparkSession, folder: str, config_key: str = "inventor
         "page_id", "record_pos", ent.text("ListID").alias("list_id"),
         normalize_timestamp(ent.r("TimeModified")).alias("time_modified"))
     mark = (read_table(spark, folder, "sync_marks").filter(F.col("config_key") == config_key)
-            .agg(F.max("mark_time").alias("mark")))
-    # The mark is one aggregated row: the cross product with it is a broadcast of one row.
-    joined = recs.filter(F.col("time_modified").isNotNull()).crossJoin(F.broadcast(mark))
-    return (joined.filter(F.col("mark").isNull() | (F.col("time_modified") >= F.col("mark")))
-            .drop("mark"))
+            .agg(F.max("mark_time")).first()[0])
+    kept = recs.filter(F.col("time_modified").isNotNull())
+    if mark is None:
+        return kept
+    return kept.filter(F.col("time_modified") >= F.lit(mark).cast("timestamp_ntz"))
 
 
 # ---------------------------------------------------------------- transactions

@@ -90,19 +90,28 @@ def since_mark(records: DataFrame, time_modified: Column, mark) -> DataFrame:
 
 
 def next_mark(parsed: DataFrame, written_times: DataFrame, old_mark, held_feeds=None) -> DataFrame:
-    """One row: status ('held' or 'ok') and the next mark.
+    """One row: status ('held' or 'ok'), records written and the next mark.
 
-    ``written_times`` has the ``time_modified`` of every written record.
+    ``written_times`` has the ``time_modified`` of every written record.  The
+    failed-page count and the newest written time are computed in one
+    aggregate over the union of both inputs.
     """
     pages = parsed if held_feeds is None else parsed.filter(F.col("feed").isin(*held_feeds))
-    failed = pages.agg(F.count(F.when(F.col("failed"), 1)).alias("n_failed"))
-    newest = written_times.agg(F.max("time_modified").alias("newest"),
-                               F.count(F.lit(1)).alias("records"))
+    failed = pages.select(F.col("failed").cast("long").alias("_failed"),
+                          F.lit(None).cast("timestamp_ntz").alias("_tm"),
+                          F.lit(0).cast("long").alias("_written"))
+    written = written_times.select(F.lit(0).cast("long").alias("_failed"),
+                                   F.col("time_modified").cast("timestamp_ntz").alias("_tm"),
+                                   F.lit(1).cast("long").alias("_written"))
+    totals = failed.unionByName(written).agg(
+        F.coalesce(F.sum("_failed"), F.lit(0)).alias("n_failed"),
+        F.max("_tm").alias("newest"),
+        F.coalesce(F.sum("_written"), F.lit(0)).alias("records"))
     old = F.lit(old_mark).cast("timestamp_ntz")
     held = F.col("n_failed") > 0
     mark = F.when(held, old).otherwise(
         F.greatest(old, F.col("newest")) if old_mark is not None else F.col("newest"))
-    return failed.crossJoin(newest).select(
+    return totals.select(
         F.when(held, F.lit("held")).otherwise(F.lit("ok")).alias("status"),
         F.col("records").cast("long").alias("records"), mark.alias("mark"))
 
@@ -132,21 +141,34 @@ def upsert_winners(stored: DataFrame, winners: DataFrame, key: str, keep: list[s
 
 
 def with_ids(df: DataFrame, start: DataFrame | int = 1) -> DataFrame:
-    """Add a fresh distinct positive ``id`` above ``start`` without a single-task window.
+    """Add a fresh distinct positive ``id`` without a single-task window.
 
-    The partition index sits in the high bits of the generated number, so the
-    ids are distinct across partitions; they are not dense.
+    ``start`` is the first id, or a table whose greatest ``id`` the new ids
+    must stay above (that one number is read on the driver).  The partition
+    index sits in the high bits of the generated number, so the ids are
+    distinct across partitions; they are not dense.
     """
-    base = F.lit(start) if isinstance(start, int) else None
-    if base is not None:
-        return df.select((F.monotonically_increasing_id() + base).alias("id"), "*")
-    offset = start.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("_base"))
-    return (df.crossJoin(F.broadcast(offset))
-            .select((F.monotonically_increasing_id() + F.col("_base")).alias("id"), *df.columns))
+    if isinstance(start, int):
+        base = start
+    else:
+        top = start.agg(F.max("id")).first()[0]
+        base = (top or 0) + 1
+    return df.select((F.monotonically_increasing_id() + F.lit(base)).alias("id"),
+                     *[c for c in df.columns if c != "id"])
+
+
+Staged = dict[str, tuple[DataFrame, DataFrame]]
+
 
+def staged(spark: SparkSession, folder: str, table: pg.PageTable,
+           given: Staged | None = None) -> tuple[DataFrame, DataFrame]:
+    """The raw pages and their checkpointed parse.
 
-def staged(spark: SparkSession, folder: str, table: pg.PageTable) -> tuple[DataFrame, DataFrame]:
-    """The raw pages and their checkpointed parse."""
+    ``given`` maps a page table's name to an already staged (raw, parsed)
+    pair, as the page stream produces; other tables are read and parsed.
+    """
+    if given and table.name in given:
+        return given[table.name]
     return pg.read_pages(spark, folder, table), pg.staged_pages(spark, folder, table)
 
 
@@ -172,11 +194,11 @@ def gated_bom(bom: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.select("id", "list_id", "reference_list_id", "quantity").unionByName(new)
 
 
-def item_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | None = None
-                      ) -> SyncOutcome:
+def item_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | None = None,
+                      given: Staged | None = None) -> SyncOutcome:
     marks = marks if marks is not None else read_table(spark, folder, "sync_marks")
     mark = stored_mark(marks, "inventory")
-    pages, parsed = staged(spark, folder, pg.ITEM_PAGES)
+    pages, parsed = staged(spark, folder, pg.ITEM_PAGES, given)
     winners = _item_winners(parsed, mark)
     stored = read_table(spark, folder, "inventory_state")
     incoming = winners.select(*ent.inventory_columns()).select(*stored.columns)
@@ -201,13 +223,13 @@ ORDER_ENTITY = {"SO": "salesorders", "ES": "estimates", "IN": "invoices"}
 
 def order_sync_outcome(spark: SparkSession, folder: str, kind: str,
                        marks: DataFrame | None = None, dimension: DataFrame | None = None,
-                       orders: DataFrame | None = None, lines: DataFrame | None = None
-                       ) -> SyncOutcome:
+                       orders: DataFrame | None = None, lines: DataFrame | None = None,
+                       given: Staged | None = None) -> SyncOutcome:
     entity = ORDER_ENTITY[kind]
     feed = ORDER_KINDS[kind].request
     marks = marks if marks is not None else read_table(spark, folder, "sync_marks")
     mark = stored_mark(marks, entity)
-    pages, parsed_all = staged(spark, folder, pg.TXN_PAGES)
+    pages, parsed_all = staged(spark, folder, pg.TXN_PAGES, given)
     pages = pages.filter(F.col("feed") == feed)
     parsed = parsed_all.filter(F.col("feed") == feed)
     recs = pg.explode_records(parsed).filter(F.col("record_tag") == ent.ORDER_TAGS[kind])
@@ -240,10 +262,11 @@ def order_sync_outcome(spark: SparkSession, folder: str, kind: str,
 # ---------------------------------------------------------------- customers
 
 def customer_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | None = None,
-                          dimension: DataFrame | None = None) -> SyncOutcome:
+                          dimension: DataFrame | None = None, given: Staged | None = None
+                          ) -> SyncOutcome:
     marks = marks if marks is not None else read_table(spark, folder, "sync_marks")
     mark = stored_mark(marks, "customers")
-    pages, parsed = staged(spark, folder, pg.CUSTOMER_PAGES)
+    pages, parsed = staged(spark, folder, pg.CUSTOMER_PAGES, given)
     recs = pg.explode_records(parsed).filter(F.col("record_tag") == "CustomerRet")
     recs = since_mark(recs, normalize_timestamp(ent.r("TimeModified")), mark)
     winners = pg.winning_versions(recs, ent.text("ListID"),
@@ -393,15 +416,20 @@ def lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_rows(outcomes)
 
 
-def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame) -> list[SyncOutcome]:
-    """Every entity sync in order, passing the order tables and address dimension along."""
-    outcomes = [item_sync_outcome(spark, folder, marks)]
+def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame,
+                       given: Staged | None = None, lookups: bool = True) -> list[SyncOutcome]:
+    """Every entity sync in order, passing the order tables and address dimension along.
+
+    ``given`` supplies staged pages (see ``staged``); ``lookups`` adds the
+    four lookup refreshes after the paged entities.
+    """
+    outcomes = [item_sync_outcome(spark, folder, marks, given)]
     dimension = read_table(spark, folder, "address_state")
     orders = read_table(spark, folder, "order_state")
     lines = read_table(spark, folder, "order_line_state")
     links = None
     for kind in ("SO", "ES", "IN"):
-        o = order_sync_outcome(spark, folder, kind, marks, dimension, orders, lines)
+        o = order_sync_outcome(spark, folder, kind, marks, dimension, orders, lines, given)
         dimension = o.tables["address_state"].checkpoint(eager=True)
         orders = o.tables["order_state"].checkpoint(eager=True)
         lines = o.tables["order_line_state"].checkpoint(eager=True)
@@ -412,9 +440,10 @@ def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame) -> li
         o.extra = {}
         outcomes.append(o)
     outcomes[-1].extra = {"order_link_state": with_ids(links, 1)}
-    c = customer_sync_outcome(spark, folder, marks, dimension)
+    c = customer_sync_outcome(spark, folder, marks, dimension, given)
     outcomes.append(c)
-    outcomes += lookup_outcomes(spark, folder)
+    if lookups:
+        outcomes += lookup_outcomes(spark, folder)
     return outcomes
 
 
@@ -472,7 +501,7 @@ def incremental_marks(spark: SparkSession, folder: str, marks: DataFrame | None
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the accepted records of every paged entity, then write the next marks."""
     marks = read_table(spark, folder, "sync_marks")
-    outcomes = full_sync_outcomes(spark, folder, marks)[:5]
+    outcomes = full_sync_outcomes(spark, folder, marks, lookups=False)
     paths = write_outcomes(spark, outcomes, marks, "incremental-sync")
     return spark.read.parquet(paths["sync_marks"]).select("config_key", "mark_time")
 
