@@ -139,22 +139,25 @@ def order_headers(records: DataFrame, kind: str) -> DataFrame:
             .select("page_id", "record_pos", *order_header_columns(kind)))
 
 
-def order_lines(records: DataFrame, kind: str | None = None) -> DataFrame:
+def order_lines(records: DataFrame, kind: str | None = None,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Line rows directly under transaction records; ``kind`` None takes all three.
 
-    Output: page_id, landed_at, record_pos, line_pos and the line layout.
+    Output: page_id, landed_at, record_pos, line_pos, the ``carry`` columns of
+    the record and the line layout.
     """
     kinds = [kind] if kind else list(ORDER_TAGS)
     parts = []
     for k in kinds:
         lines = (records.filter(F.col("record_tag") == ORDER_TAGS[k])
-                 .select("page_id", "landed_at", "record_pos", text("TxnID").alias("txn_id"),
+                 .select("page_id", "landed_at", "record_pos", *carry,
+                         text("TxnID").alias("txn_id"),
                          F.posexplode(r(LINE_TAGS[k])).alias("pos", "line")))
         ln = F.col("line")
         unique = serial_or_lot(ln.getField("SerialNumber"), ln.getField("LotNumber"))
         parts.append(lines.select(
             "page_id", "landed_at", "record_pos", (F.col("pos") + 1).cast("int").alias("line_pos"),
-            text_or_empty(ln.getField("TxnLineID")).alias("line_id"), "txn_id",
+            *carry, text_or_empty(ln.getField("TxnLineID")).alias("line_id"), "txn_id",
             ref_id(ln.getField("ItemRef")).alias("item_list_id"),
             text_or_empty(ln.getField("Desc")).alias("description"),
             as_double(ln.getField("Quantity")).alias("quantity"),

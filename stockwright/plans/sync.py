@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import normalize_timestamp
@@ -221,42 +221,91 @@ def item_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | None
 ORDER_ENTITY = {"SO": "salesorders", "ES": "estimates", "IN": "invoices"}
 
 
-def order_sync_outcome(spark: SparkSession, folder: str, kind: str,
-                       marks: DataFrame | None = None, dimension: DataFrame | None = None,
-                       orders: DataFrame | None = None, lines: DataFrame | None = None,
-                       given: Staged | None = None) -> SyncOutcome:
-    entity = ORDER_ENTITY[kind]
-    feed = ORDER_KINDS[kind].request
+def written_in_sequence(kind_winners: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Flag the kind winners that a kind-by-kind sync would write.
+
+    Kinds are synced in ``_seq`` order and a winner replaces the current row
+    unless that row is newer, so a kind's winner is written when its time is
+    at least the stored time and the time of every earlier kind's winner.
+    The window holds one row per kind of a key, so no key grows large.
+    """
+    current = stored.select(F.col(key).alias("record_key"),
+                            F.col("time_modified").alias("_stored_tm")).dropDuplicates(["record_key"])
+    earlier = Window.partitionBy("record_key").orderBy("_seq").rowsBetween(
+        Window.unboundedPreceding, -1)
+    flagged = (kind_winners.join(current, "record_key", "left")
+               .withColumn("_before", F.max("_tm").over(earlier)))
+    written = ((F.col("_stored_tm").isNull() | (F.col("_tm") >= F.col("_stored_tm")))
+               & (F.col("_before").isNull() | (F.col("_tm") >= F.col("_before"))))
+    return flagged.withColumn("_written", written).drop("_stored_tm", "_before")
+
+
+def orders_sync_outcomes(spark: SparkSession, folder: str, kinds: tuple[str, ...],
+                         marks: DataFrame | None = None, dimension: DataFrame | None = None,
+                         orders: DataFrame | None = None, lines: DataFrame | None = None,
+                         given: Staged | None = None) -> list[SyncOutcome]:
+    """Sync several order kinds in one pass; one outcome per kind, sharing the tables.
+
+    The result equals syncing the kinds one after another in the given order
+    (an id that occurs under several kinds is written by each kind whose
+    version is at least as new as the current row; its lines accumulate in
+    that order), but the order, line and address tables are joined and
+    rewritten once instead of once per kind.
+    """
     marks = marks if marks is not None else read_table(spark, folder, "sync_marks")
-    mark = stored_mark(marks, entity)
     pages, parsed_all = staged(spark, folder, pg.TXN_PAGES, given)
-    pages = pages.filter(F.col("feed") == feed)
-    parsed = parsed_all.filter(F.col("feed") == feed)
-    recs = pg.explode_records(parsed).filter(F.col("record_tag") == ent.ORDER_TAGS[kind])
-    recs = since_mark(recs, normalize_timestamp(ent.r("TimeModified")), mark)
-    winners = pg.winning_versions(recs, ent.text("TxnID"),
-                                  normalize_timestamp(ent.r("TimeModified")))
-    dimension = dimension if dimension is not None else read_table(spark, folder, "address_state")
-    dimension = addr.get_or_create(dimension, addr.record_addresses(winners, None))
-    ids = addr.resolve(addr.txn_address_refs(winners), dimension)
-    headers = (winners.select(F.col("record_key"), *ent.order_header_columns(kind))
-               .join(ids, "record_key", "left").drop("record_key"))
+    tm = normalize_timestamp(ent.r("TimeModified"))
+    per_kind, recs_all = [], None
+    for seq, kind in enumerate(kinds, start=1):
+        entity, feed = ORDER_ENTITY[kind], ORDER_KINDS[kind].request
+        mark = stored_mark(marks, entity)
+        parsed = parsed_all.filter(F.col("feed") == feed)
+        recs = pg.explode_records(parsed).filter(F.col("record_tag") == ent.ORDER_TAGS[kind])
+        recs = since_mark(recs, tm, mark).withColumn("_seq", F.lit(seq))
+        recs_all = recs if recs_all is None else recs_all.unionByName(recs)
+        per_kind.append((seq, kind, entity, mark, parsed, pages.filter(F.col("feed") == feed)))
+    kind_winners = pg.winning_versions(
+        recs_all, F.struct(F.col("_seq").alias("seq"), ent.text("TxnID").alias("id")), tm)
+    kind_winners = (kind_winners.withColumn("record_key", F.col("record_key.id"))
+                    .withColumn("_tm", tm))
     stored = orders if orders is not None else read_table(spark, folder, "order_state")
-    headers = headers.select(*stored.columns)
-    new_orders, written = upsert_winners(stored, headers, "txn_id", keep=[])
-    written_ids = written.select(F.col("txn_id").alias("_k"))
-    written_winners = winners.join(written_ids, winners["record_key"] == written_ids["_k"],
-                                   "left_semi")
-    line_rows = ent.order_lines(written_winners, kind)
+    flagged = written_in_sequence(kind_winners, stored, "txn_id").checkpoint(eager=True)
+    written_kinds = flagged.filter("_written").drop("_written")
+    # the row each written key ends with: its last written kind
+    cols = [c for c in written_kinds.columns if c != "record_key"]
+    final = (written_kinds.groupBy("record_key")
+             .agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("w"))
+             .select("record_key", *[F.col("w").getField(c).alias(c) for c in cols]))
+    dimension = dimension if dimension is not None else read_table(spark, folder, "address_state")
+    dimension = addr.get_or_create(dimension, addr.record_addresses(flagged, None))
+    ids = addr.resolve(addr.txn_address_refs(final), dimension)
+    headers = (final.select(F.col("record_key"), *ent.order_header_columns())
+               .join(ids, "record_key", "left").drop("record_key").select(*stored.columns))
+    new_orders = (stored.dropDuplicates(["txn_id"]).join(headers.select("txn_id"), "txn_id",
+                                                         "left_anti")
+                  .unionByName(headers))
+    line_rows = ent.order_lines(written_kinds, carry=("_seq",))
     stored_lines = lines if lines is not None else read_table(spark, folder, "order_line_state")
     new_lines = merge.bulk_upsert(stored_lines, line_rows, "line_id",
-                                  ["landed_at", "page_id", "record_pos", "line_pos"])
-    links = with_ids(ent.order_links(written_winners).drop("link_pos"), 1)
-    summary = next_mark(parsed, written, mark).select(F.lit(entity).alias("entity"), "*")
-    return SyncOutcome(entity, {"order_state": new_orders, "order_line_state": new_lines,
-                                "address_state": dimension},
-                       page_errors(parsed, "txn_pages"), quarantine_rows(pages, parsed, "txn_pages"),
-                       summary, extra={"order_link_state": links})
+                                  ["_seq", "landed_at", "page_id", "record_pos", "line_pos"])
+    links = with_ids(ent.order_links(written_kinds).drop("link_pos"), 1)
+    tables = {"order_state": new_orders, "order_line_state": new_lines,
+              "address_state": dimension}
+    out = []
+    for seq, kind, entity, mark, parsed, kind_pages in per_kind:
+        mine = written_kinds.filter(F.col("_seq") == seq).select(F.col("_tm").alias("time_modified"))
+        summary = next_mark(parsed, mine, mark).select(F.lit(entity).alias("entity"), "*")
+        out.append(SyncOutcome(entity, tables, page_errors(parsed, "txn_pages"),
+                               quarantine_rows(kind_pages, parsed, "txn_pages"), summary,
+                               extra={"order_link_state": links}))
+    return out
+
+
+def order_sync_outcome(spark: SparkSession, folder: str, kind: str,
+                       marks: DataFrame | None = None, given: Staged | None = None
+                       ) -> SyncOutcome:
+    """One order kind's sync."""
+    return orders_sync_outcomes(spark, folder, (kind,), marks, given=given)[0]
 
 
 # ---------------------------------------------------------------- customers
@@ -423,23 +472,16 @@ def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame,
     ``given`` supplies staged pages (see ``staged``); ``lookups`` adds the
     four lookup refreshes after the paged entities.
     """
+    given = dict(given or {})
+    for table in pg.PAGED_TABLES:
+        if table.name not in given:
+            given[table.name] = staged(spark, folder, table)
     outcomes = [item_sync_outcome(spark, folder, marks, given)]
-    dimension = read_table(spark, folder, "address_state")
-    orders = read_table(spark, folder, "order_state")
-    lines = read_table(spark, folder, "order_line_state")
-    links = None
-    for kind in ("SO", "ES", "IN"):
-        o = order_sync_outcome(spark, folder, kind, marks, dimension, orders, lines, given)
-        dimension = o.tables["address_state"].checkpoint(eager=True)
-        orders = o.tables["order_state"].checkpoint(eager=True)
-        lines = o.tables["order_line_state"].checkpoint(eager=True)
-        link = o.extra["order_link_state"].drop("id")
-        links = link if links is None else links.unionByName(link)
-        o.tables.update({"address_state": dimension, "order_state": orders,
-                         "order_line_state": lines})
-        o.extra = {}
-        outcomes.append(o)
-    outcomes[-1].extra = {"order_link_state": with_ids(links, 1)}
+    order_outcomes = orders_sync_outcomes(spark, folder, ("SO", "ES", "IN"), marks, given=given)
+    # the customer sync adds to the dimension the order kinds produced; cut its lineage once
+    dimension = order_outcomes[0].tables["address_state"].checkpoint(eager=True)
+    order_outcomes[0].tables["address_state"] = dimension
+    outcomes += order_outcomes
     c = customer_sync_outcome(spark, folder, marks, dimension, given)
     outcomes.append(c)
     if lookups:

@@ -190,6 +190,22 @@ def _ordered_records(resp: Column, tags: tuple[str, ...], order: Column,
     return F.when((total > 0) & (F.size(order) == total), in_order).otherwise(fallback)
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Pages hash-partitioned on ``page_id`` over all cores when the input has fewer partitions.
+
+    XML parsing is CPU-bound per page; a page table landed as a few large
+    files would otherwise be parsed by a few tasks.  Inputs already split at
+    least as finely as the cluster's parallelism are left as they are, so at
+    scale this adds no shuffle.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
+
+
 def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False) -> DataFrame:
     """Parse every page once.
 
@@ -202,6 +218,7 @@ def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False)
     The parse and the tag scan are projected first, and everything else reads
     their results, so neither is evaluated more than once per page.
     """
+    pages = spread_pages(pages)
     x = F.from_xml(F.col("payload"), page_schema(table), XML_OPTIONS)
     base = ["page_id", "feed", "landed_at", "page_no"] + (["payload"] if keep_payload else [])
     scanned = pages.select(*base, x.alias("x"),
@@ -267,8 +284,12 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
     Output: page_id, feed, landed_at, page_no, record_pos, record_tag, rec.
     """
+    # explode_outer, then a filter on its output: a plain explode makes the
+    # optimizer infer a size(records) > 0 filter and push it below the parse,
+    # which would evaluate from_xml a second time for every page.
     return (parsed.select("page_id", "feed", "landed_at", "page_no",
-                          F.explode("records").alias("r"))
+                          F.explode_outer("records").alias("r"))
+            .filter(F.col("r").isNotNull())
             .select("page_id", "feed", "landed_at", "page_no", "r.record_pos", "r.record_tag",
                     "r.rec"))
 
