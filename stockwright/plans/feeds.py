@@ -359,3 +359,48 @@ def value_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     kinds = leaves.select(F.col("leaf.field").alias("field"),
                           leaf_kind(F.col("leaf.field"), F.col("leaf.value")).alias("kind"))
     return kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Fields that the entity maps read with a default ('' for text and ids, 0 for
+# numbers, 1970-01-01 for dates), per page table; "A.B" is child B of element A.
+DEFAULTED_FIELDS = {
+    pg.ITEM_PAGES: ("UnitOfMeasureSetRef.FullName", "SalesDesc", "PurchaseDesc", "SalesPrice",
+                    "AverageCost", "QuantityOnHand", "QuantityOnOrder", "QuantityOnSalesOrder",
+                    "ReorderPoint", "Max", "IsActive"),
+    pg.TXN_PAGES: ("CustomerRef.ListID", "TermsRef.ListID", "ShipMethodRef.ListID",
+                   "ItemSalesTaxRef.ListID", "SalesRepRef.ListID", "TxnDate", "DueDate",
+                   "ShipDate", "RefNumber", "PONumber", "FOB", "Memo", "Subtotal",
+                   "SalesTaxTotal", "TotalAmount"),
+    pg.CUSTOMER_PAGES: ("CustomerTypeRef.ListID", "TermsRef.ListID", "SalesRepRef.ListID",
+                        "ItemSalesTaxRef.ListID", "CompanyName", "Phone", "AltPhone", "Fax",
+                        "Email", "Balance", "CreditLimit"),
+}
+
+
+def _field_path(path: str):
+    head, *rest = path.split(".")
+    c = ent.r(head)
+    for part in rest:
+        c = c.getField(part)
+    return c
+
+
+def field_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, record kind and defaulted field: how many record occurrences of
+    accepted pages leave the field absent or empty, so that the maps use the default.
+
+    Output: feed, record_tag, field, records, absent, empty.  Each record
+    becomes one row per field; the counts combine within each task before
+    the (small) shuffle on the grouping keys.
+    """
+    cells = None
+    for table, fields in DEFAULTED_FIELDS.items():
+        values = F.array(*[F.struct(F.lit(f).alias("field"), _field_path(f).alias("value"))
+                           for f in fields])
+        part = records_of(spark, folder, table).select("feed", "record_tag",
+                                                       F.inline(values))
+        cells = part if cells is None else cells.unionByName(part)
+    return cells.groupBy("feed", "record_tag", "field").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("absent"),
+        F.count(F.when(F.col("value") == "", 1)).alias("empty"))

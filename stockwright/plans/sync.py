@@ -20,6 +20,7 @@ shared by every table a sync derives from them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -382,33 +383,32 @@ def write_outcomes(spark: SparkSession, outcomes: list[SyncOutcome], marks: Data
     """Write every table of the outcomes, the error log and quarantine, then the marks.
 
     Later outcomes of a table supersede earlier ones (the syncs pass their
-    results along), so each table is written once.
+    results along), so each table is written once.  The tables are
+    independent, so their writes run as concurrent jobs; the marks are
+    written only after every other write has succeeded.
     """
     out = new_run_dir(spark, run)
     final: dict[str, DataFrame] = {}
     for o in outcomes:
         final.update(o.tables)
         final.update(o.extra)
-    paths = {}
-    for name, df in final.items():
-        df.write.mode("errorifexists").parquet(table_path(out, name))
-        paths[name] = table_path(out, name)
     errors = outcomes[0].errors
     quarantine = outcomes[0].quarantine
+    summaries = outcomes[0].summary
     for o in outcomes[1:]:
         errors = errors.unionByName(o.errors)
         quarantine = quarantine.unionByName(o.quarantine)
-    errors.write.parquet(table_path(out, "error_log"))
-    quarantine.write.parquet(table_path(out, "quarantine"))
-    summaries = outcomes[0].summary
-    for o in outcomes[1:]:
         summaries = summaries.unionByName(o.summary)
-    summaries = summaries.checkpoint(eager=True)
-    summaries.write.parquet(table_path(out, "sync_summary"))
-    advanced = advance_marks(marks, summaries)
-    advanced.write.parquet(table_path(out, "sync_marks"))
-    paths.update({n: table_path(out, n) for n in ("error_log", "quarantine", "sync_summary",
-                                                  "sync_marks")})
+    final.update({"error_log": errors, "quarantine": quarantine, "sync_summary": summaries})
+    paths = {name: table_path(out, name) for name in final}
+    with ThreadPoolExecutor(max_workers=min(8, len(final))) as pool:
+        jobs = [pool.submit(df.write.mode("errorifexists").parquet, paths[name])
+                for name, df in final.items()]
+        for job in jobs:
+            job.result()
+    advanced = advance_marks(marks, spark.read.parquet(paths["sync_summary"]))
+    advanced.write.mode("errorifexists").parquet(table_path(out, "sync_marks"))
+    paths["sync_marks"] = table_path(out, "sync_marks")
     return paths
 
 
@@ -473,9 +473,12 @@ def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame,
     four lookup refreshes after the paged entities.
     """
     given = dict(given or {})
-    for table in pg.PAGED_TABLES:
-        if table.name not in given:
-            given[table.name] = staged(spark, folder, table)
+    missing = [t for t in pg.PAGED_TABLES if t.name not in given]
+    if missing:
+        # the page tables parse and checkpoint independently, as concurrent jobs
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            for table, pair in zip(missing, pool.map(lambda t: staged(spark, folder, t), missing)):
+                given[table.name] = pair
     outcomes = [item_sync_outcome(spark, folder, marks, given)]
     order_outcomes = orders_sync_outcomes(spark, folder, ("SO", "ES", "IN"), marks, given=given)
     # the customer sync adds to the dimension the order kinds produced; cut its lineage once
