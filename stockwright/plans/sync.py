@@ -61,18 +61,16 @@ def stored_mark(marks: DataFrame, config_key: str):
 
 def page_errors(parsed: DataFrame, source: str) -> DataFrame:
     """Error-log rows of a table of parsed pages: ill-formed pages at level 2,
-    well-formed pages with a status other than 0 or 1 at level 1."""
-    bad = parsed.filter(~F.col("well_formed")).select(
-        F.lit(ERROR).alias("level"), F.lit(source).alias("source"),
-        F.col("page_id").alias("ref_id"),
-        F.concat(F.lit("ill-formed page of "), F.col("feed"), F.lit(" quarantined")).alias("note"))
-    status = parsed.filter(F.col("well_formed") & F.col("failed")).select(
-        F.lit(WARNING).alias("level"), F.lit(source).alias("source"),
-        F.col("page_id").alias("ref_id"),
-        F.concat(F.lit("page of "), F.col("feed"), F.lit(" failed with statusCode "),
-                 F.coalesce(F.col("status_code").cast("string"), F.lit("(none)")), F.lit(": "),
-                 F.coalesce(F.col("status_message"), F.lit(""))).alias("note"))
-    return bad.unionByName(status)
+    well-formed pages with a status other than 0 or 1 at level 1 (one pass)."""
+    bad = ~F.col("well_formed")
+    status_note = F.concat(F.lit("page of "), F.col("feed"), F.lit(" failed with statusCode "),
+                           F.coalesce(F.col("status_code").cast("string"), F.lit("(none)")),
+                           F.lit(": "), F.coalesce(F.col("status_message"), F.lit("")))
+    return parsed.filter(bad | F.col("failed")).select(
+        F.when(bad, F.lit(ERROR)).otherwise(F.lit(WARNING)).alias("level"),
+        F.lit(source).alias("source"), F.col("page_id").alias("ref_id"),
+        F.when(bad, F.concat(F.lit("ill-formed page of "), F.col("feed"), F.lit(" quarantined")))
+        .otherwise(status_note).alias("note"))
 
 
 def quarantine_rows(pages: DataFrame, parsed: DataFrame, source: str) -> DataFrame:

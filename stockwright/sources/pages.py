@@ -221,8 +221,12 @@ def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False)
     pages = spread_pages(pages)
     x = F.from_xml(F.col("payload"), page_schema(table), XML_OPTIONS)
     base = ["page_id", "feed", "landed_at", "page_no"] + (["payload"] if keep_payload else [])
-    scanned = pages.select(*base, x.alias("x"),
-                           record_start_tags(F.col("payload"), table.record_tags).alias("_order"))
+    # The parse runs inside a one-row generator: a filter on its results cannot
+    # be pushed below a generator, so it never re-evaluates from_xml, while
+    # filters on the page columns still reach the scan.
+    parse = F.struct(x.alias("x"),
+                     record_start_tags(F.col("payload"), table.record_tags).alias("_order"))
+    scanned = pages.select(*base, F.inline_outer(F.array(parse)))
     parsed = scanned.select("*", *[tag_positions(F.col("_order"), t).alias(f"_at_{t}")
                                    for t in table.record_tags])
     msgs = F.col("x.QBXMLMsgsRs")
