@@ -161,12 +161,15 @@ def sales_reps(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- addresses
 
+def _feed_addresses(txn_recs: DataFrame, cust_recs: DataFrame) -> DataFrame:
+    txns = txn_recs.filter(F.col("record_tag").isin(*ent.ORDER_TAGS.values()))
+    return addr.record_addresses(txns, cust_recs)
+
+
 def feed_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every ship, bill and ship-to address of accepted transaction and customer records."""
-    txns = records_of(spark, folder, pg.TXN_PAGES).filter(
-        F.col("record_tag").isin(*ent.ORDER_TAGS.values()))
-    custs = records_of(spark, folder, pg.CUSTOMER_PAGES)
-    return addr.record_addresses(txns, custs)
+    return _feed_addresses(records_of(spark, folder, pg.TXN_PAGES),
+                           records_of(spark, folder, pg.CUSTOMER_PAGES))
 
 
 def address_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,16 +178,26 @@ def address_dimension(spark: SparkSession, folder: str) -> DataFrame:
                               feed_addresses(spark, folder))
 
 
-def customer_winners(spark: SparkSession, folder: str) -> DataFrame:
-    recs = records_of(spark, folder, pg.CUSTOMER_PAGES).filter(F.col("record_tag") == "CustomerRet")
+def _customer_winners(recs: DataFrame) -> DataFrame:
+    recs = recs.filter(F.col("record_tag") == "CustomerRet")
     return pg.winning_versions(recs, ent.text("ListID"), normalize_timestamp(ent.r("TimeModified")))
 
 
 def address_resolve(spark: SparkSession, folder: str) -> DataFrame:
-    """Ship and bill address ids of every winning transaction and customer record."""
-    dimension = address_dimension(spark, folder)
-    refs = addr.txn_address_refs(txn_winners(spark, folder)).unionByName(
-        addr.customer_address_refs(customer_winners(spark, folder)))
+    """Ship and bill address ids of every winning transaction and customer record.
+
+    The pages feed both the dimension and the winners, so each page table is
+    parsed once and checkpointed rather than parsed twice.
+    """
+    txn_recs = pg.explode_records(pg.staged_pages(spark, folder, pg.TXN_PAGES))
+    cust_recs = pg.explode_records(pg.staged_pages(spark, folder, pg.CUSTOMER_PAGES))
+    dimension = addr.get_or_create(read_table(spark, folder, "address_state"),
+                                   _feed_addresses(txn_recs, cust_recs))
+    txns = txn_recs.filter(F.col("record_tag").isin(*ent.ORDER_TAGS.values()))
+    winners = pg.winning_versions(txns, ent.text("TxnID"),
+                                  normalize_timestamp(ent.r("TimeModified")))
+    refs = addr.txn_address_refs(winners).unionByName(
+        addr.customer_address_refs(_customer_winners(cust_recs)))
     return addr.resolve(refs, dimension).select("record_key", "ship_address_id",
                                                 "bill_address_id")
 
