@@ -377,13 +377,14 @@ def lookup_rows(outcomes: list[SyncOutcome]) -> DataFrame:
 # ---------------------------------------------------------------- writing a run
 
 def write_outcomes(spark: SparkSession, outcomes: list[SyncOutcome], marks: DataFrame,
-                   run: str) -> dict[str, str]:
+                   run: str, next_marks: DataFrame | None = None) -> dict[str, str]:
     """Write every table of the outcomes, the error log and quarantine, then the marks.
 
     Later outcomes of a table supersede earlier ones (the syncs pass their
     results along), so each table is written once.  The tables are
-    independent, so their writes run as concurrent jobs; the marks are
-    written only after every other write has succeeded.
+    independent, so their writes run as concurrent jobs; the marks (each
+    synced entity's next mark, or ``next_marks`` when given) are written only
+    after every other write has succeeded.
     """
     out = new_run_dir(spark, run)
     final: dict[str, DataFrame] = {}
@@ -404,7 +405,8 @@ def write_outcomes(spark: SparkSession, outcomes: list[SyncOutcome], marks: Data
                 for name, df in final.items()]
         for job in jobs:
             job.result()
-    advanced = advance_marks(marks, spark.read.parquet(paths["sync_summary"]))
+    advanced = (next_marks if next_marks is not None
+                else advance_marks(marks, spark.read.parquet(paths["sync_summary"])))
     advanced.write.mode("errorifexists").parquet(table_path(out, "sync_marks"))
     paths["sync_marks"] = table_path(out, "sync_marks")
     return paths
@@ -463,20 +465,28 @@ def lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_rows(outcomes)
 
 
-def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame,
-                       given: Staged | None = None, lookups: bool = True) -> list[SyncOutcome]:
-    """Every entity sync in order, passing the order tables and address dimension along.
+def stage_all(spark: SparkSession, folder: str, given: Staged | None = None) -> Staged:
+    """Staged pages of every paged table, adding those not ``given``.
 
-    ``given`` supplies staged pages (see ``staged``); ``lookups`` adds the
-    four lookup refreshes after the paged entities.
+    The page tables parse and checkpoint independently, as concurrent jobs.
     """
     given = dict(given or {})
     missing = [t for t in pg.PAGED_TABLES if t.name not in given]
     if missing:
-        # the page tables parse and checkpoint independently, as concurrent jobs
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             for table, pair in zip(missing, pool.map(lambda t: staged(spark, folder, t), missing)):
                 given[table.name] = pair
+    return given
+
+
+def full_sync_outcomes(spark: SparkSession, folder: str, marks: DataFrame,
+                       given: Staged | None = None, lookups: bool = True) -> list[SyncOutcome]:
+    """Every entity sync in order, passing the order tables and address dimension along.
+
+    ``given`` supplies staged pages (see ``staged``); ``lookups`` adds the
+    four lookup refreshes after the paged entities.
+    """
+    given = stage_all(spark, folder, given)
     outcomes = [item_sync_outcome(spark, folder, marks, given)]
     order_outcomes = orders_sync_outcomes(spark, folder, ("SO", "ES", "IN"), marks, given=given)
     # the customer sync adds to the dimension the order kinds produced; cut its lineage once
@@ -506,13 +516,19 @@ ENTITY_FEEDS = {"inventory": (pg.ITEM_PAGES, ("ItemQueryRq",), ent.ITEM_TAGS, "L
                 "customers": (pg.CUSTOMER_PAGES, ("CustomerQueryRq",), ("CustomerRet",), "ListID")}
 
 
-def incremental_marks(spark: SparkSession, folder: str, marks: DataFrame | None = None
-                      ) -> DataFrame:
-    """Each paged entity's next mark from its accepted records; held on any failed page."""
+def incremental_marks(spark: SparkSession, folder: str, marks: DataFrame | None = None,
+                      given: Staged | None = None) -> DataFrame:
+    """Each paged entity's next mark from its accepted records; held on any failed page.
+
+    The next mark is the greater of the old mark and the newest TimeModified
+    among the entity's accepted records at or after it, whether or not the
+    record replaced a stored row.
+    """
     marks = marks if marks is not None else read_table(spark, folder, "sync_marks")
     per_entity = []
     for table in pg.PAGED_TABLES:
-        parsed = pg.parse_pages(pg.read_pages(spark, folder, table), table)
+        parsed = (given[table.name][1] if given and table.name in given
+                  else pg.parse_pages(pg.read_pages(spark, folder, table), table))
         recs = pg.explode_records(parsed).select(
             "feed", normalize_timestamp(ent.r("TimeModified")).alias("tm"))
         feed_to_key = F.lit(None).cast("string")
@@ -544,8 +560,10 @@ def incremental_marks(spark: SparkSession, folder: str, marks: DataFrame | None
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the accepted records of every paged entity, then write the next marks."""
     marks = read_table(spark, folder, "sync_marks")
-    outcomes = full_sync_outcomes(spark, folder, marks, lookups=False)
-    paths = write_outcomes(spark, outcomes, marks, "incremental-sync")
+    given = stage_all(spark, folder)
+    outcomes = full_sync_outcomes(spark, folder, marks, given=given, lookups=False)
+    nxt = incremental_marks(spark, folder, marks, given).select("id", "mark_time", "config_key")
+    paths = write_outcomes(spark, outcomes, marks, "incremental-sync", next_marks=nxt)
     return spark.read.parquet(paths["sync_marks"]).select("config_key", "mark_time")
 
 
