@@ -36,6 +36,7 @@ from stockwright.sources.tables import read_table
 
 STREAMED_TABLES = (pg.ITEM_PAGES, pg.TXN_PAGES, pg.CUSTOMER_PAGES)
 STAGED_BASE = ("page_id", "feed", "landed_at", "page_no")
+MAX_FILE_AGE = "36500d"
 
 
 def default_state_dir(spark: SparkSession, folder: str) -> str:
@@ -70,7 +71,9 @@ def stage_page_stream(spark: SparkSession, source: str, table: pg.PageTable, sta
     landing in a folder are picked up by later triggers.
     """
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
+    # By default the file source skips files more than a week older than the
+    # newest it has seen; a backlog of landed pages must never be skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, source):
