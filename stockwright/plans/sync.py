@@ -648,32 +648,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def schema_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Create every missing target table with its layout; seed marks and prefixes.
 
-    Existing tables are read, never changed.  Missing mark keys and prefixes
-    are added to the seeded tables.  The bootstrapped store is written to a
-    run folder; the result lists each table, whether it existed and its rows.
+    Existing tables are read, never changed or copied: only the tables that
+    are missing, and the two seeded configuration tables with their missing
+    mark keys and prefixes added, are written to a run folder (as concurrent
+    jobs).  The result lists each table, whether it existed, its column count
+    and its rows.
     """
     from stockwright.sources.tables import SEED_MARK_KEYS, SEED_PREFIXES
     out = new_run_dir(spark, "bootstrap")
-    report = []
+    existed = {name: _exists(spark, table_path(folder, name)) for name in LAYOUTS}
+    written: dict[str, DataFrame] = {}
     for name in LAYOUTS:
-        src = table_path(folder, name)
-        existed = _exists(spark, src)
-        df = spark.read.parquet(src) if existed else empty_table(spark, name)
+        df = spark.read.parquet(table_path(folder, name)) if existed[name] else None
         if name == "sync_marks":
+            df = df if df is not None else empty_table(spark, name)
             seed = spark.createDataFrame([(k,) for k in SEED_MARK_KEYS], "config_key string")
             missing = seed.join(df.select("config_key"), "config_key", "left_anti")
             df = df.unionByName(with_defaults(with_ids(missing, df), "sync_marks"))
         elif name == "reorder_prefixes":
+            df = df if df is not None else empty_table(spark, name)
             seed = spark.createDataFrame([(p,) for p in SEED_PREFIXES], "prefix string")
             missing = seed.join(df.select("prefix"), "prefix", "left_anti")
             df = df.unionByName(with_defaults(with_ids(missing, df), "reorder_prefixes"))
-        df = with_defaults(df, name)
-        df.write.parquet(table_path(out, name))
-        report.append((name, existed, len(LAYOUTS[name].fields)))
-    listing = spark.createDataFrame(report, "table_name string, existed boolean, columns int")
-    counts = None
+        elif df is None:
+            df = empty_table(spark, name)
+        else:
+            continue
+        written[name] = with_defaults(df, name)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        jobs = [pool.submit(df.write.parquet, table_path(out, name))
+                for name, df in written.items()]
+        for job in jobs:
+            job.result()
+    report, counts = [], None
     for name in LAYOUTS:
-        c = spark.read.parquet(table_path(out, name)).agg(F.count(F.lit(1)).alias("rows")).select(
+        location = table_path(out, name) if name in written else table_path(folder, name)
+        report.append((name, existed[name], len(LAYOUTS[name].fields)))
+        c = spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         counts = c if counts is None else counts.unionByName(c)
+    listing = spark.createDataFrame(report, "table_name string, existed boolean, columns int")
     return listing.join(counts, "table_name")
