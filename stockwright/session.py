@@ -40,7 +40,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     The cluster names the folder in ``spark.checkpoint.dir``; it is read from
-    the session.  Only when it is unset (a local run) is a fresh folder chosen.
+    the session.  Only a local run without that setting gets a fresh folder of
+    its own; on a cluster a machine-local folder would lose checkpoints with
+    the executor that wrote them, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return conf_dir or current
     if not conf_dir:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         conf_dir = os.path.join("/tmp", f"stockwright-checkpoints-{uuid.uuid4().hex}")
         spark.conf.set(CHECKPOINT_CONF, conf_dir)
     sc.setCheckpointDir(conf_dir)
