@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import (as_double, as_int, flag, normalize_timestamp,
-                                           text_or_empty)
+from stockwright.functions.columns import as_double, as_int, flag, normalize_timestamp
 from stockwright.operators import addresses as addr
 from stockwright.operators import entities as ent
 from stockwright.sources import pages as pg
