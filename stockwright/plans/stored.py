@@ -314,3 +314,47 @@ def parent_gated_children(spark: SparkSession, folder: str) -> DataFrame:
     winners = pg.winning_versions(recs, text("ListID"), normalize_timestamp(r("TimeModified")))
     return gated_bom(read_table(spark, folder, "bom_state"), winners).select(
         "list_id", "reference_list_id", "quantity")
+
+
+# ---------------------------------------------------------------- integrity
+
+def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reference of a stored table that points at no row of the table it names.
+
+    Checks lines to items (lines without an item, such as freight, are
+    skipped) and to order headers, order headers to their ship and bill
+    addresses (-1 means none), and BOM lines to their component and assembly
+    items.  Output: reference, from_key, missing_key; each dangling pair once.
+
+    Each check is an anti join on the referenced key, so the referenced
+    table is shuffled (or, when small, broadcast) once and an item that holds
+    a large share of all lines is split by adaptive skew handling.
+    """
+    inventory = read_table(spark, folder, "inventory_state").select(
+        F.col("list_id").alias("_to"))
+    orders = read_table(spark, folder, "order_state")
+    lines = read_table(spark, folder, "order_line_state")
+    addresses = read_table(spark, folder, "address_state").select(F.col("id").alias("_to"))
+    bom = read_table(spark, folder, "bom_state")
+    checks = [
+        ("line_item", lines.filter(F.col("item_list_id") != ""), "line_id", "item_list_id",
+         inventory),
+        ("line_order", lines, "line_id", "txn_id",
+         orders.select(F.col("txn_id").alias("_to"))),
+        ("order_ship_address", orders.filter(F.col("ship_address_id") != -1), "txn_id",
+         "ship_address_id", addresses),
+        ("order_bill_address", orders.filter(F.col("bill_address_id") != -1), "txn_id",
+         "bill_address_id", addresses),
+        ("bom_component", bom, "id", "list_id", inventory),
+        ("bom_assembly", bom, "id", "reference_list_id", inventory),
+    ]
+    out = None
+    for name, source, key, ref, target in checks:
+        missing = (source.select(F.col(key).cast("string").alias("from_key"),
+                                 F.col(ref).alias("_to"))
+                   .join(target, "_to", "left_anti")
+                   .select(F.lit(name).alias("reference"), "from_key",
+                           F.col("_to").cast("string").alias("missing_key"))
+                   .distinct())
+        out = missing if out is None else out.unionByName(missing)
+    return out

@@ -123,6 +123,27 @@ UNION ALL
 SELECT (SELECT COALESCE(max(id), 0) + 1 FROM sync_marks), 'inventory', TIMESTAMP '2026-06-30 00:00:00'
 WHERE NOT EXISTS (SELECT 1 FROM sync_marks WHERE config_key = 'inventory')"""
 
+# References of stored tables that point at no row of the table they name.
+DANGLING_REFERENCES_SQL = """
+SELECT DISTINCT 'line_item' AS reference, line_id AS from_key, item_list_id AS missing_key
+FROM order_line_state
+WHERE item_list_id <> '' AND item_list_id NOT IN (SELECT list_id FROM inventory_state)
+UNION ALL
+SELECT DISTINCT 'line_order', line_id, txn_id FROM order_line_state
+WHERE txn_id NOT IN (SELECT txn_id FROM order_state)
+UNION ALL
+SELECT DISTINCT 'order_ship_address', txn_id, CAST(ship_address_id AS VARCHAR) FROM order_state
+WHERE ship_address_id <> -1 AND ship_address_id NOT IN (SELECT id FROM address_state)
+UNION ALL
+SELECT DISTINCT 'order_bill_address', txn_id, CAST(bill_address_id AS VARCHAR) FROM order_state
+WHERE bill_address_id <> -1 AND bill_address_id NOT IN (SELECT id FROM address_state)
+UNION ALL
+SELECT DISTINCT 'bom_component', CAST(id AS VARCHAR), list_id FROM bom_state
+WHERE list_id NOT IN (SELECT list_id FROM inventory_state)
+UNION ALL
+SELECT DISTINCT 'bom_assembly', CAST(id AS VARCHAR), reference_list_id FROM bom_state
+WHERE reference_list_id NOT IN (SELECT list_id FROM inventory_state)"""
+
 # Job name to its reference SQL.
 REFERENCE_SQL = {
     "replenishment_plan": REPLENISHMENT_PLAN_SQL,
@@ -141,4 +162,5 @@ REFERENCE_SQL = {
     "newest_first_page": NEWEST_FIRST_PAGE_SQL,
     "part_renames": PART_RENAMES_SQL,
     "update_or_insert": UPDATE_OR_INSERT_SQL,
+    "dangling_references": DANGLING_REFERENCES_SQL,
 }
