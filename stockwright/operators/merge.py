@@ -115,12 +115,11 @@ def update_or_insert(df: DataFrame, tests: Sequence[Test], assignments: dict[str
                      new_row: DataFrame) -> DataFrame:
     """Update every row matching the tests, or append ``new_row`` when none matches.
 
-    ``new_row`` is appended only if no stored row matches; it is a one-row
-    DataFrame in the table's layout, so the decision stays inside the plan.
+    ``new_row`` is a one-row DataFrame in the table's layout.  Whether any
+    stored row matches is one flag, read on the driver with a limit of one
+    row, so no join with the one-row table is planned.
     """
     updated = update_where(df, tests, assignments)
-    matches = df.filter(predicate(tests)).limit(1)
-    insert = (new_row.select("*", F.lit(1).alias("_j"))
-              .join(matches.select(F.lit(1).alias("_j")), "_j", "left_anti")
-              .drop("_j"))
-    return updated.unionByName(insert.select(*df.columns))
+    if df.filter(predicate(tests)).limit(1).count() > 0:
+        return updated
+    return updated.unionByName(new_row.select(*df.columns))
