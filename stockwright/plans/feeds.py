@@ -101,6 +101,33 @@ def txn_winners(spark: SparkSession, folder: str, feeds: tuple[str, ...] | None
     return pg.winning_versions(recs, ent.text("TxnID"), normalize_timestamp(ent.r("TimeModified")))
 
 
+def stale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored lines that the newest landed version of their transaction no longer lists.
+
+    The syncs never delete, so a line removed upstream stays in the line
+    table.  For every transaction whose winning landed version replaces the
+    stored header (it is not older than the stored one), this lists the
+    stored lines whose line id that version does not carry.  Output: txn_id,
+    line_id, item_list_id, quantity; stored copies of a line appear once.
+    """
+    winners = txn_winners(spark, folder)
+    orders = read_table(spark, folder, "order_state").select(
+        "txn_id", F.col("time_modified").alias("_stored_tm")).dropDuplicates(["txn_id"])
+    tm = normalize_timestamp(ent.r("TimeModified"))
+    replacing = (winners.select("*", F.col("record_key").alias("txn_id"), tm.alias("_tm"))
+                 .join(orders, "txn_id", "left")
+                 .filter(F.col("_stored_tm").isNull() | F.col("_tm").isNull()
+                         | (F.col("_tm") >= F.col("_stored_tm")))
+                 .drop("txn_id", "_tm", "_stored_tm"))
+    current = ent.order_lines(replacing).select("txn_id", "line_id")
+    lines = (read_table(spark, folder, "order_line_state")
+             .select("txn_id", "line_id", "item_list_id", "quantity")
+             .dropDuplicates(["line_id"]))
+    return (lines.join(replacing.select(F.col("record_key").alias("txn_id")), "txn_id",
+                       "left_semi")
+            .join(current, ["txn_id", "line_id"], "left_anti"))
+
+
 def order_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each transaction's winning version."""
     return ent.order_links(txn_winners(spark, folder))
