@@ -61,7 +61,7 @@ def _split(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.
                 names=_SPLIT)
             m = len(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(block, pa.int64()), m), pa.nulls(m, pa.int32()),
+                [pa.repeat(pa.scalar(block, pa.int64()), m), pa.array(range(m), pa.int32()),
                  pa.nulls(m, pa.string()), rows.column(0), _lists(texts)], names=_SPLIT)
 
 
@@ -85,7 +85,7 @@ def _expand(places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, values: n
 
 
 def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataFrame:
-    """Return the key column and ``ids``, the text's token ids.
+    """Return the key column and ``ids``, the text's token ids, with rows in the order of ``df``.
 
     Special tokens have no meaning here.  A null or empty text has no ids;
     every row is encoded for itself, also if its key repeats or is null.  Other
@@ -110,11 +110,10 @@ def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, _IDS)], names=["word", "ids"])
 
     codes = words.select("word").distinct().mapInArrow(encoded, "word string, ids array<int>")
-    lists = (words.join(codes, "word")
-             .select("block", "place", F.lit(None).cast(kind).alias("_key"), "ids"))
-    texts = (split.where("word is null")
-             .select("block", F.lit(None).cast("int").alias("place"), "_key",
-                     F.col("places").alias("ids")))
+    lists = words.join(codes, "word").select(
+        "block", F.lit(False).alias("is_text"), "place", F.lit(None).cast(kind).alias("_key"), "ids")
+    texts = split.where("word is null").select(
+        "block", F.lit(True).alias("is_text"), "place", "_key", F.col("places").alias("ids"))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, parts = None, []
@@ -122,11 +121,11 @@ def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataF
         for batch in batches:
             at, n = 0, batch.num_rows
             numbers = batch.column(0).to_numpy()
-            is_text = batch.column(1).is_null().to_numpy(zero_copy_only=False)
+            is_text = batch.column(1).to_numpy(zero_copy_only=False)
             while at < n:
                 end = at + int(np.argmax(np.append(
                     (numbers[at:] != numbers[at]) | (is_text[at:] != is_text[at]), True)))
-                lists = batch.column(3).slice(at, end - at)
+                lists = batch.column(4).slice(at, end - at)
                 if not is_text[at]:
                     if numbers[at] != block:
                         block, parts = numbers[at], []
@@ -138,7 +137,7 @@ def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataF
                         sizes = pc.list_value_length(known).to_numpy().astype(np.int64)
                         starts = np.cumsum(sizes) - sizes
                         values = known.flatten().to_numpy()
-                    yield from texts_of(batch.column(2).slice(at, end - at), lists, starts, sizes, values)
+                    yield from texts_of(batch.column(3).slice(at, end - at), lists, starts, sizes, values)
                 at = end
 
     def texts_of(keys: pa.Array, places: pa.Array, starts: np.ndarray, sizes: np.ndarray,
@@ -150,8 +149,8 @@ def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataF
             ids = [np.zeros(0, np.int32)] * len(places)
         yield pa.RecordBatch.from_arrays([keys, _lists(ids)], names=["_key", "ids"])
 
-    return (lists.unionByName(texts).repartition("block")
-            .sortWithinPartitions("block", F.col("place").asc_nulls_last())
+    return (lists.unionByName(texts).repartitionByRange("block")
+            .sortWithinPartitions("block", "is_text", "place")
             .mapInArrow(joined, f"_key {kind}, ids array<int>").withColumnRenamed("_key", key))
 
 

@@ -6,12 +6,15 @@ whole and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm import bpe, exact, licences, mixing, near, quality, urls, vectors
+from stockwright.llm import bpe, chat, exact, licences, mixing, near, passages, quality, urls, vectors
 from stockwright.sources.tables import read_table
 
 # Host rules of the crawl: whole top-level domains and languages of single hosts.
@@ -79,3 +82,36 @@ def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Link all documents that share three quarters of their word shingles; keep one of each group."""
     return near.near_duplicates(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all passages of 200 bytes that occur more than once in the documents."""
+    cleaned = passages.remove_repeated_passages(read_table(spark, folder, "documents"), "doc_id", "text", 200)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                          F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and digest what can be read back from each.
+
+    The digests cover all turns, and the texts that the loss mask marks.
+    """
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for formatted, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                turns = chat.read_turns(formatted)
+                marked = "".join(chat.read_marked(formatted, [(s["start"], s["end"]) for s in spans]))
+                rows.append((
+                    len(turns), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
+                    len(marked), hashlib.sha256(marked.encode()).hexdigest(), len(formatted)))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                names=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    formatted = chat.format_conversations(conversations, "conv_id", "turn", "role", "text")
+    return formatted.select("conv_id", "formatted", "loss_spans").mapInArrow(
+        digested, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+                  "formatted_chars long")
