@@ -41,7 +41,8 @@ def recipes(df: DataFrame, text: str,
     if clashes.isEmpty():
         return df.withColumn("_recipe", F.transform(
             chunks_of(F.col(text)), lambda c: fingerprint(c).cast("string")))
-    marked = df.withColumn("_row", F.monotonically_increasing_id())
+    # written down, as row numbers may change when Spark computes them again
+    marked = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     parts = marked.select("_row", F.posexplode_outer(chunks_of(F.col(text))).alias("_at", "_chunk"))
     parts = (parts.withColumn("_print", fingerprint(F.col("_chunk")))
              .join(clashes.withColumn("_clash", F.lit(True)), "_print", "left"))
