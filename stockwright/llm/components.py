@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (both.join(least(both), "u").where("v > u")
-                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")))
         low = large.join(least(large), "u")
         pairs = (low.select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v")))

@@ -3,14 +3,15 @@
 A text is the set of its runs of five words, and 64 minwise hashes stand for
 the set.  Independent trees search for similar sets: a node sends each text on
 by the value of a hash that the node chooses, so similar texts tend to stay
-together; a node with few texts is compared exhaustively, a larger one branches
-again.  Texts that look half alike in any node form candidate groups, and
+together; a node with few texts is compared exhaustively, a larger one settles
+what resembles its pivot and branches again.  Texts that look half alike in any node form candidate groups, and
 within these all links are settled on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,13 @@ from stockwright.llm.components import connected_components, forest
 SHINGLE = 5
 HASHES = 64
 TREES = 16
-DEPTH = 4
+DEPTH = 3
 # Nodes up to this size are compared exhaustively.
-SMALL_NODE = 128
+SMALL_NODE = 4096
 # Sets with a similarity of 0.75 agree in fewer than half of 64 hashes once in 100,000 times.
 LIKELY = HASHES // 2
+# Texts that agree with a large node's pivot in so many hashes need no further search there.
+SETTLED = HASHES * 5 // 8
 # Shingles of a candidate group that one task compares; larger groups are compared in blocks.
 TASK_SHINGLES = 2_000_000
 
@@ -116,8 +119,10 @@ def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         node, ids = table["_node"].to_numpy(), table["_id"].to_numpy()
         hashes = arrow_text.matrix(table["_hashes"], np.uint32, HASHES)
         left, right = [], []
+        a = np.arange(len(node) - 1)
         for step in range(1, SMALL_NODE):
-            a = np.flatnonzero(node[step:] == node[:-step]) if step < len(node) else np.zeros(0, int)
+            a = a[:np.searchsorted(a, len(node) - step)]
+            a = a[node[a] == node[a + step]]
             if not len(a):
                 break
             for part in np.array_split(a, len(a) // 50_000 + 1):
@@ -131,35 +136,45 @@ def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                              names=["src", "dst"])
 
 
-def _compare_with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each row with the first of its node."""
+def _compare_with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the hashes in which each row agrees with the pivot of its node."""
     for batch in batches:
-        a, b = (arrow_text.matrix(batch.column(c), np.uint32, HASHES) for c in (2, 3))
-        alike = pa.array((a == b).sum(1) >= LIKELY)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["src", "dst"]).filter(alike)
+        a, b = (arrow_text.matrix(batch.column(c), np.uint32, HASHES) for c in (1, 4))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array((a == b).sum(1), pa.int32())],
+                                         names=["_id", "_hashes", "_node", "_pivot", "_alike"])
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all likely near-duplicates among sets (_id, _hashes)."""
-    links, frontier = None, sets.mapInArrow(_branch, "_id long, _node long")
-    for depth in range(1, DEPTH + 1):
-        sizes = (frontier.groupBy("_node").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-                 .where("_n > 1"))
+    """Links (src, dst) that connect all likely near-duplicates among sets (_id, _hashes).
+
+    In a node too large for an exhaustive comparison, texts that clearly
+    resemble a pivot are settled by their link to it, as whatever is close to
+    them resembles the pivot too; the others branch again.  Each node draws its
+    own pivot, so the trees check each other.
+    """
+    links, frontier = [], sets.mapInArrow(_branch, "_id long, _node long")
+    pivots = sets.select(F.col("_id").alias("_pivot"), F.col("_hashes").alias("_pivot_hashes"))
+    for _ in range(DEPTH):
+        sizes = (frontier.groupBy("_node")
+                 .agg(F.count(F.lit(1)).alias("_n"),
+                      F.min(F.struct(F.xxhash64("_node", "_id").alias("_draw"), "_id")).alias("_least"))
+                 .where("_n > 1").select("_node", "_n", F.col("_least._id").alias("_pivot")))
         rows = frontier.join(sizes, "_node").join(sets, "_id").checkpoint()
-        small = (rows.where(F.col("_n") <= SMALL_NODE).select("_node", "_id", "_hashes")
-                 .repartition("_node").sortWithinPartitions("_node", "_id")
-                 .mapInArrow(_compare_small, "src long, dst long"))
-        links = small if links is None else links.unionByName(small)
+        links.append(rows.where(F.col("_n") <= SMALL_NODE).select("_node", "_id", "_hashes")
+                     .repartition("_node").sortWithinPartitions("_node", "_id")
+                     .mapInArrow(_compare_small, "src long, dst long"))
         large = rows.where(F.col("_n") > SMALL_NODE)
         if large.isEmpty():
-            return links.distinct()
-        frontier = large.select("_id", "_hashes", "_node").mapInArrow(_branch, "_id long, _node long")
-    # what still holds together is dense, so its texts all resemble any one of them
-    firsts = sets.select(F.col("_id").alias("_first"), F.col("_hashes").alias("_first_hashes"))
-    dense = (large.where("_id != _first").join(firsts, "_first")
-             .select("_id", "_first", "_hashes", "_first_hashes")
-             .mapInArrow(_compare_with_first, "src long, dst long"))
-    return links.unionByName(dense).distinct()
+            break
+        compared = (large.join(pivots, "_pivot").select("_id", "_hashes", "_node", "_pivot", "_pivot_hashes")
+                    .mapInArrow(_compare_with_pivot,
+                                "_id long, _hashes binary, _node long, _pivot long, _alike int")
+                    .checkpoint())
+        links.append(compared.where((F.col("_alike") >= LIKELY) & (F.col("_id") != F.col("_pivot")))
+                     .select(F.col("_id").alias("src"), F.col("_pivot").alias("dst")))
+        frontier = (compared.where(F.col("_alike") < SETTLED).select("_id", "_hashes", "_node")
+                    .mapInArrow(_branch, "_id long, _node long"))
+    return reduce(DataFrame.unionByName, links).distinct()
 
 
 def exact_links(owner: np.ndarray, values: np.ndarray, n: int, percent: int) -> np.ndarray:
