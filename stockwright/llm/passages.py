@@ -142,7 +142,9 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
 
     anchors = source.select("_row", "_text").mapInArrow(
         find_anchors, "_row long, _anchor long, _first int, _last int")
-    repeated = anchors.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_anchor")
+    # a table of its own, so that Spark can split the join of an anchor that very many texts share
+    repeated = (anchors.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                .select("_anchor").checkpoint())
     wanted = (anchors.join(repeated, "_anchor").groupBy("_row")
               .agg(F.collect_list(F.struct("_anchor", "_first", "_last")).alias("_places")))
     # texts cross the network compressed
