@@ -7,6 +7,8 @@ generated code.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def constant(value: object) -> Column:
+    """A literal; a time keeps its wall clock, whatever time zone the driver runs in."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def blank_to_null(c: Column | str) -> Column:
     """An empty element counts as absent."""
     c = _col(c)

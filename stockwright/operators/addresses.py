@@ -25,8 +25,8 @@ KEY = ["customer_list_id"] + [f"_k_{f}" for f in FIELDS]
 
 
 def with_match_key(df: DataFrame) -> DataFrame:
-    """Add the case-folded key columns used to match addresses."""
-    return df.select("*", *[F.lower(F.col(f)).alias(f"_k_{f}") for f in FIELDS])
+    """Add the case-folded key columns used to match addresses; a stored null counts as empty."""
+    return df.select("*", *[F.lower(F.coalesce(F.col(f), F.lit(""))).alias(f"_k_{f}") for f in FIELDS])
 
 
 def _addr(owner: Column, addr: Column) -> DataFrame | Column:

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from stockwright.functions.columns import (as_date, as_double, as_int, flag, inverted_flag,
                                            normalize_timestamp, ref_id, ref_name, serial_or_lot,
                                            text_or_empty)
+from stockwright.sources.pages import ITEM_KINDS
 
 REC = "rec"
 ORDER_TAGS = {"SO": "SalesOrderRet", "ES": "EstimateRet", "IN": "InvoiceRet"}
 LINE_TAGS = {"SO": "SalesOrderLineRet", "ES": "EstimateLineRet", "IN": "InvoiceLineRet"}
-ITEM_TAGS = ("ItemInventoryRet", "ItemInventoryAssemblyRet", "ItemServiceRet")
+ITEM_TAGS = ITEM_KINDS
 ASSEMBLY_TAG = "ItemInventoryAssemblyRet"
 
 

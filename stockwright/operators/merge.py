@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import constant
 from stockwright.sources.tables import LAYOUTS, default_value
 
 Test = tuple[str, str, object]  # (column, "=" or "!=", value)
@@ -82,9 +83,9 @@ def predicate(tests: Sequence[Test]) -> Column:
     cond = None
     for column, op, value in tests:
         if op == "=":
-            c = F.col(column) == F.lit(value)
+            c = F.col(column) == constant(value)
         elif op == "!=":
-            c = F.col(column) != F.lit(value)
+            c = F.col(column) != constant(value)
         else:
             raise ValueError(f"unsupported test {op!r}")
         cond = c if cond is None else cond & c
@@ -97,7 +98,7 @@ def update_where(df: DataFrame, tests: Sequence[Test], assignments: dict[str, ob
         raise ValueError("an update needs at least one assignment")
     hit = predicate(tests)
     types = dict(df.dtypes)
-    return df.withColumns({c: F.when(hit, F.lit(v).cast(types[c])).otherwise(F.col(c))
+    return df.withColumns({c: F.when(hit, constant(v).cast(types[c])).otherwise(F.col(c))
                            for c, v in assignments.items()})
 
 

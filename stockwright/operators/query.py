@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import constant
 from stockwright.operators.merge import Test, predicate
 
 
@@ -65,4 +66,4 @@ def modified_since(records: DataFrame, time_modified: str, mark) -> DataFrame:
     kept = records.filter(F.col(time_modified).isNotNull())
     if mark is None:
         return kept
-    return kept.filter(F.col(time_modified) >= F.lit(mark))
+    return kept.filter(F.col(time_modified) >= constant(mark))

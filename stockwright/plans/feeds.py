@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import as_double, as_int, flag, normalize_timestamp
+from stockwright.functions.columns import as_double, as_int, constant, flag, normalize_timestamp
 from stockwright.operators import addresses as addr
 from stockwright.operators import entities as ent
 from stockwright.sources import pages as pg
@@ -56,7 +56,7 @@ def modified_since(spark: SparkSession, folder: str, config_key: str = "inventor
     kept = recs.filter(F.col("time_modified").isNotNull())
     if mark is None:
         return kept
-    return kept.filter(F.col("time_modified") >= F.lit(mark).cast("timestamp_ntz"))
+    return kept.filter(F.col("time_modified") >= constant(mark))
 
 
 # ---------------------------------------------------------------- transactions

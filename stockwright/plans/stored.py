@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.columns import constant
 from stockwright.operators import merge, query
 from stockwright.operators import replenishment as rp
 from stockwright.operators import writeback as wb
@@ -242,7 +243,7 @@ def update_or_insert(spark: SparkSession, folder: str, config_key: str = "invent
     """Set one sync mark: update matching rows or add one row with a fresh id."""
     marks = read_table(spark, folder, "sync_marks")
     fresh = marks.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id")).select(
-        "id", F.lit(mark_time).cast("timestamp_ntz").alias("mark_time"),
+        "id", constant(mark_time).alias("mark_time"),
         F.lit(config_key).alias("config_key"))
     return merge.update_or_insert(marks, [("config_key", "=", config_key)],
                                   {"mark_time": mark_time}, fresh).select(

@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import normalize_timestamp
+from stockwright.functions.columns import constant, normalize_timestamp
 from stockwright.operators import addresses as addr
 from stockwright.operators import entities as ent
 from stockwright.operators import merge
@@ -84,7 +84,7 @@ def since_mark(records: DataFrame, time_modified: Column, mark) -> DataFrame:
     """Records whose modification time is at or after the mark (null times are dropped)."""
     kept = records.withColumn("_tm", time_modified).filter(F.col("_tm").isNotNull())
     if mark is not None:
-        kept = kept.filter(F.col("_tm") >= F.lit(mark))
+        kept = kept.filter(F.col("_tm") >= constant(mark))
     return kept.drop("_tm")
 
 
@@ -106,7 +106,7 @@ def next_mark(parsed: DataFrame, written_times: DataFrame, old_mark, held_feeds=
         F.coalesce(F.sum("_failed"), F.lit(0)).alias("n_failed"),
         F.max("_tm").alias("newest"),
         F.coalesce(F.sum("_written"), F.lit(0)).alias("records"))
-    old = F.lit(old_mark).cast("timestamp_ntz")
+    old = constant(old_mark).cast("timestamp_ntz")
     held = F.col("n_failed") > 0
     mark = F.when(held, old).otherwise(
         F.greatest(old, F.col("newest")) if old_mark is not None else F.col("newest"))
@@ -572,7 +572,7 @@ def rewound_marks(marks: DataFrame, entity: str, when: dt.datetime) -> DataFrame
     if when.year < 1970:
         when = when.replace(year=1970)
     fresh = marks.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id")).select(
-        "id", F.lit(when).cast("timestamp_ntz").alias("mark_time"),
+        "id", constant(when).alias("mark_time"),
         F.lit(entity).alias("config_key"))
     return merge.update_or_insert(marks, [("config_key", "=", entity)], {"mark_time": when},
                                   fresh)

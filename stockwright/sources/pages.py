@@ -86,8 +86,11 @@ class Feed:
     config_key: str | None = None
 
 
-ITEM_FEED = Feed("ItemQueryRq", "ItemQueryRs",
-                 ("ItemInventoryRet", "ItemInventoryAssemblyRet", "ItemServiceRet"), "inventory")
+# Every kind of item that the accounting application's item query can return.
+ITEM_KINDS = ("ItemServiceRet", "ItemNonInventoryRet", "ItemOtherChargeRet", "ItemInventoryRet",
+              "ItemInventoryAssemblyRet", "ItemFixedAssetRet", "ItemSubtotalRet", "ItemDiscountRet",
+              "ItemPaymentRet", "ItemSalesTaxRet", "ItemSalesTaxGroupRet", "ItemGroupRet")
+ITEM_FEED = Feed("ItemQueryRq", "ItemQueryRs", ITEM_KINDS, "inventory")
 SALES_ORDER_FEED = Feed("SalesOrderQueryRq", "SalesOrderQueryRs", ("SalesOrderRet",), "salesorders")
 ESTIMATE_FEED = Feed("EstimateQueryRq", "EstimateQueryRs", ("EstimateRet",), "estimates")
 INVOICE_FEED = Feed("InvoiceQueryRq", "InvoiceQueryRs", ("InvoiceRet",), "invoices")

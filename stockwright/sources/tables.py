@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockwright.functions.columns import constant
+
 S, D, I, L = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
 TS, DATE = T.TimestampNTZType(), T.DateType()
 
@@ -131,11 +133,11 @@ def default_value(table: str, column: str, dtype: T.DataType) -> Column:
     """The layout default of one column: '' for text, 0 for numbers unless declared."""
     declared = DEFAULTS.get(table, {})
     if column in declared:
-        return F.lit(declared[column]).cast(dtype)
+        return constant(declared[column]).cast(dtype)
     if isinstance(dtype, T.StringType):
         return F.lit("")
     if isinstance(dtype, (T.TimestampNTZType,)):
-        return F.lit(NEVER).cast(dtype)
+        return constant(NEVER).cast(dtype)
     if isinstance(dtype, T.DateType):
         return F.lit(dt.date(1000, 1, 1)).cast(dtype)
     return F.lit(0).cast(dtype)
