@@ -1,29 +1,29 @@
-"""Byte-level BPE over a corpus: each distinct word is encoded once.
+"""Byte-level BPE over a corpus: a word that many texts share is encoded once.
 
-Texts are split into words in blocks.  A block keeps its texts as places in a
-list of its distinct words, and the words of all blocks meet in one shuffle,
-where each is encoded once.  Their token ids go back to the blocks, and each
-text is put together again from its places.
+Texts are split into words in blocks.  The distinct words of all blocks meet in
+one shuffle, where each is encoded once, and their token ids go back to the
+blocks, where each text is put together from its words in order.  A word that
+its block has only once stays there and is encoded in place: to move it would
+cost more than it saves, and most distinct words are like that.
 """
 
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.llm.arrow_text import blocks
-from stockwright.session import new_run_dir
 
 # How the published vocabularies split a text into words before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -44,29 +44,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-def _split(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """For each block, its distinct words and each text's places among them."""
-    find, number = regex.compile(PATTERN).findall, 0
+_IDS = pa.list_(pa.int32())
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Blocks of rows, numbered in the order of the table from their partition on."""
+    number = -1
     for batch in batches:
+        if number < 0 and batch.num_rows:
+            number = batch.column(2)[0].as_py() << 32
         for rows, _, _ in blocks(batch, 1, BLOCK_BYTES):
-            block = (TaskContext.get().partitionId() << 32) + number
+            yield number, rows
             number += 1
-            places: defaultdict[str, int] = defaultdict(lambda: len(places))
-            texts = [np.fromiter(map(places.__getitem__, find(t or "")), np.int32)
-                     for t in rows.column(1).to_pylist()]
-            n = len(places)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(block, pa.int64()), n), pa.array(range(n), pa.int32()),
-                 pa.array(list(places), pa.string()), pa.nulls(n, kind), pa.nulls(n, _IDS)],
-                names=_SPLIT)
-            m = len(texts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(pa.scalar(block, pa.int64()), m), pa.array(range(m), pa.int32()),
-                 pa.nulls(m, pa.string()), rows.column(0), _lists(texts)], names=_SPLIT)
-
-
-_IDS = pa.list_(pa.int32())
-_SPLIT = ["block", "place", "word", "_key", "places"]
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -76,12 +65,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat, pa.int32()))
 
 
-def _expand(places: np.ndarray, starts: np.ndarray, sizes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The values of each place in turn, where place p has ``sizes[p]`` from ``starts[p]`` on."""
-    n = sizes[places]
-    ends = np.cumsum(n)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.repeat(starts[places] - ends + n, n) + np.arange(total)]
+class Codes(dict):
+    """Token ids by word; a word that is not known yet is encoded when it is asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        super().__init__()
+        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+                                        special_tokens={}).encode_ordinary
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self[word] = self.encode(word)
+        return ids
 
 
 def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataFrame:
@@ -89,69 +83,76 @@ def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataF
 
     Special tokens have no meaning here.  A null or empty text has no ids;
     every row is encoded for itself, also if its key repeats or is null.  Other
-    columns are ignored and an empty table gives an empty result.  The split
-    texts are written once to the shared folder; a task holds one block's words.
+    columns are ignored and an empty table gives an empty result.  A task holds
+    one block's words and one batch of texts.
     """
-    spark = df.sparkSession
-    source = df.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
+    source = df.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"),
+                       F.spark_partition_id().alias("_part"))
     kind = source.schema["_key"].dataType.simpleString()
-    arrow_kind = source.limit(0).select("_key").toArrow().schema.field(0).type
-    path = new_run_dir(spark, "split-texts")
-    (source.mapInArrow(lambda batches: _split(batches, arrow_kind),
-                       f"block long, place int, word string, _key {kind}, places array<int>")
-     .write.option("compression", "zstd").parquet(path))
-    split = spark.read.parquet(path)
-    words = split.where("word is not null").select("block", "place", "word")
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def find_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = regex.compile(PATTERN).findall
+        for block, rows in _numbered(batches):
+            counts: Counter[str] = Counter()
+            for value in rows.column(1).to_pylist():
+                counts.update(find(value or ""))
+            words = [w for w, n in counts.items() if n > 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(block, pa.int64()), len(words)), pa.array(words, pa.string())],
+                names=["block", "word"])
+
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, last = Codes(ranks), None
         for batch in batches:
-            ids = list(map(coder.encode_ordinary, batch.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, _IDS)], names=["word", "ids"])
-
-    codes = words.select("word").distinct().mapInArrow(encoded, "word string, ids array<int>")
-    lists = words.join(codes, "word").select(
-        "block", F.lit(False).alias("is_text"), "place", F.lit(None).cast(kind).alias("_key"), "ids")
-    texts = split.where("word is null").select(
-        "block", F.lit(True).alias("is_text"), "place", "_key", F.col("places").alias("ids"))
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, parts = None, []
-        starts = sizes = values = np.zeros(0, np.int64)
+            ids = []
+            for word in batch.column(1).to_pylist():
+                if word != last:
+                    codes.clear()
+                    last = word
+                ids.append(codes[word])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, _IDS)],
+                                             names=["block", "word", "ids"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for block, rows in _numbered(batches):
+            n = rows.num_rows
+            packed = [packer.compress((t or "").encode()) for t in rows.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(block, pa.int64()), n), pa.array(range(n), pa.int32()),
+                 rows.column(0), pa.array(packed, pa.binary())], names=["block", "number", "_key", "packed"])
+
+    codes = (source.mapInArrow(find_words, "block long, word string")
+             .repartition("word").sortWithinPartitions("word")
+             .mapInArrow(encode_words, "block long, word string, ids array<int>")
+             .select("block", F.lit(-1).alias("number"), F.lit(None).cast(kind).alias("_key"),
+                     F.lit(None).cast("binary").alias("packed"), "word", "ids"))
+    texts = (source.mapInArrow(pack, f"block long, number int, _key {kind}, packed binary")
+             .select("*", F.lit(None).cast("string").alias("word"), F.lit(None).cast("array<int>").alias("ids")))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, unpack = regex.compile(PATTERN).findall, zstandard.ZstdDecompressor().decompress
+        known, current = Codes(ranks), None
         for batch in batches:
-            at, n = 0, batch.num_rows
-            numbers = batch.column(0).to_numpy()
-            is_text = batch.column(1).to_numpy(zero_copy_only=False)
-            while at < n:
-                end = at + int(np.argmax(np.append(
-                    (numbers[at:] != numbers[at]) | (is_text[at:] != is_text[at]), True)))
-                lists = batch.column(4).slice(at, end - at)
-                if not is_text[at]:
-                    if numbers[at] != block:
-                        block, parts = numbers[at], []
-                    parts.append(lists)
-                    values = None
+            keys, out = [], []
+            for i, (block, packed) in enumerate(zip(batch.column(0).to_pylist(), batch.column(3))):
+                if block != current:
+                    known.clear()
+                    current = block
+                if packed.is_valid:
+                    words = find(unpack(packed.as_py()).decode())
+                    out.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32))
+                    keys.append(i)
                 else:
-                    if values is None:
-                        known = pa.concat_arrays(parts)
-                        sizes = pc.list_value_length(known).to_numpy().astype(np.int64)
-                        starts = np.cumsum(sizes) - sizes
-                        values = known.flatten().to_numpy()
-                    yield from texts_of(batch.column(3).slice(at, end - at), lists, starts, sizes, values)
-                at = end
-
-    def texts_of(keys: pa.Array, places: pa.Array, starts: np.ndarray, sizes: np.ndarray,
-                 values: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if len(values):
-            ids = [_expand(p, starts, sizes, values)
-                   for p in (x.values.to_numpy() for x in places)]
-        else:
-            ids = [np.zeros(0, np.int32)] * len(places)
-        yield pa.RecordBatch.from_arrays([keys, _lists(ids)], names=["_key", "ids"])
-
-    return (lists.unionByName(texts).repartitionByRange("block")
-            .sortWithinPartitions("block", "is_text", "place")
-            .mapInArrow(joined, f"_key {kind}, ids array<int>").withColumnRenamed("_key", key))
+                    known[batch.column(4)[i].as_py()] = batch.column(5)[i].as_py()
+            yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(keys, pa.int32())), _lists(out)],
+                                             names=["_key", "ids"])
+
+    # a block goes to the partition of its rows' old place, which keeps their order
+    parts = max(source.rdd.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (codes.unionByName(texts).repartitionById(parts, F.shiftright("block", 32).cast("int"))
+            .sortWithinPartitions("block", "number")
+            .mapInArrow(assemble, f"_key {kind}, ids array<int>").withColumnRenamed("_key", key))
 
 
 def decode(df: DataFrame, ids: str, ranks: dict[bytes, int], to: str = "decoded") -> DataFrame:
@@ -160,10 +161,21 @@ def decode(df: DataFrame, ids: str, ranks: dict[bytes, int], to: str = "decoded"
     A null list stays null; an id that the vocabulary lacks is an error.  The
     new column replaces one of its name.
     """
-    table = {rank: token for token, rank in ranks.items()}
-
-    @F.pandas_udf("binary")
-    def bytes_of(lists):
-        return lists.map(lambda x: None if x is None else b"".join(map(table.__getitem__, x.tolist())))
+    table: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+
+    @F.arrow_udf("binary")
+    def bytes_of(lists: pa.Array) -> pa.Array:
+        tokens = pa.array(table, pa.large_binary()).take(lists.flatten())
+        if tokens.null_count:
+            raise ValueError("the vocabulary lacks an id")
+        # the tokens lie one after another, so texts are cut where their lists end
+        starts = np.frombuffer(tokens.buffers()[1], np.int64)
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        bounds = starts[np.append(0, np.cumsum(sizes))].astype(np.int64)
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), tokens.buffers()[2]])
+        return pc.if_else(lists.is_valid(), texts, None).cast(pa.binary())
 
     return df.withColumn(to, bytes_of(F.col(ids)))
