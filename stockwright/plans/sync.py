@@ -287,7 +287,14 @@ def orders_sync_outcomes(spark: SparkSession, folder: str, kinds: tuple[str, ...
     stored_lines = lines if lines is not None else read_table(spark, folder, "order_line_state")
     new_lines = merge.bulk_upsert(stored_lines, line_rows, "line_id",
                                   ["_seq", "landed_at", "page_id", "record_pos", "line_pos"])
-    links = with_ids(ent.order_links(written_kinds).drop("link_pos"), 1)
+    links = ent.order_links(written_kinds).drop("link_pos")
+    if _exists(spark, table_path(folder, "order_link_state")):
+        # links of orders that did not arrive again stay
+        others = read_table(spark, folder, "order_link_state").join(
+            final.select(F.col("record_key").alias("base_id")), "base_id", "left_anti")
+        links = others.unionByName(with_ids(links, others).select(*others.columns))
+    else:
+        links = with_ids(links, 1)
     tables = {"order_state": new_orders, "order_line_state": new_lines,
               "address_state": dimension}
     out = []
@@ -327,6 +334,10 @@ def customer_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | N
     table = with_defaults(rows, "customer_state")
     summary = next_mark(parsed, table.select("list_id", "time_modified"), mark).select(
         F.lit("customers").alias("entity"), "*")
+    if _exists(spark, table_path(folder, "customer_state")):
+        # customers that did not arrive again stay
+        others = read_table(spark, folder, "customer_state").join(table.select("list_id"), "list_id", "left_anti")
+        table = others.select(*table.columns).unionByName(table)
     return SyncOutcome("customers", {"customer_state": table, "address_state": dimension},
                        page_errors(parsed, "customer_pages"),
                        quarantine_rows(pages, parsed, "customer_pages"), summary)
