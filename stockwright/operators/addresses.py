@@ -29,28 +29,23 @@ def with_match_key(df: DataFrame) -> DataFrame:
     return df.select("*", *[F.lower(F.coalesce(F.col(f), F.lit(""))).alias(f"_k_{f}") for f in FIELDS])
 
 
-def _addr(owner: Column, addr: Column) -> DataFrame | Column:
-    return [owner.alias("customer_list_id"), *address_columns(addr)]
+def _owned(records: DataFrame, owner: Column, addresses: Column) -> DataFrame:
+    """One row per element of an address array (all roles in one pass over the records)."""
+    return (records.select(owner.alias("customer_list_id"), F.explode(addresses).alias("addr"))
+            .select("customer_list_id", *address_columns(F.col("addr"))))
 
 
 def record_addresses(txn_records: DataFrame | None, customer_records: DataFrame | None) -> DataFrame:
     """Every ship, bill and ship-to address of the given records, with its owner."""
+    ship_and_bill = F.array(r("ShipAddress"), r("BillAddress"))
     parts = []
     if txn_records is not None:
-        owner = text_ref_owner()
-        for role in ("ShipAddress", "BillAddress"):
-            parts.append(txn_records.select(*_addr(owner, r(role))))
+        parts.append(_owned(txn_records, text_ref_owner(), ship_and_bill))
     if customer_records is not None:
         cust = customer_records.filter(F.col("record_tag") == "CustomerRet")
-        for role in ("ShipAddress", "BillAddress"):
-            parts.append(cust.select(*_addr(text("ListID"), r(role))))
-        parts.append(cust.select(text("ListID").alias("customer_list_id"),
-                                 F.explode(r("ShipToAddress")).alias("addr"))
-                     .select("customer_list_id", *address_columns(F.col("addr"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ship_tos = F.coalesce(r("ShipToAddress"), F.array())
+        parts.append(_owned(cust, text("ListID"), F.concat(ship_and_bill, ship_tos)))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def text_ref_owner() -> Column:

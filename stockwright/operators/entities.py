@@ -140,6 +140,19 @@ def order_headers(records: DataFrame, kind: str) -> DataFrame:
             .select("page_id", "record_pos", *order_header_columns(kind)))
 
 
+def record_lines() -> Column:
+    """The line array of a transaction record, whichever kind it is.
+
+    The kinds share one line layout, so all lines come out of one pass over
+    the records, and the pages behind them are parsed once.
+    """
+    lines = None
+    for k, field in LINE_TAGS.items():
+        mine = F.col("record_tag") == ORDER_TAGS[k]
+        lines = F.when(mine, r(field)) if lines is None else lines.when(mine, r(field))
+    return lines
+
+
 def order_lines(records: DataFrame, kind: str | None = None,
                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Line rows directly under transaction records; ``kind`` None takes all three.
@@ -148,35 +161,30 @@ def order_lines(records: DataFrame, kind: str | None = None,
     the record and the line layout.
     """
     kinds = [kind] if kind else list(ORDER_TAGS)
-    parts = []
-    for k in kinds:
-        lines = (records.filter(F.col("record_tag") == ORDER_TAGS[k])
-                 .select("page_id", "landed_at", "record_pos", *carry,
-                         text("TxnID").alias("txn_id"),
-                         F.posexplode(r(LINE_TAGS[k])).alias("pos", "line")))
-        ln = F.col("line")
-        unique = serial_or_lot(ln.getField("SerialNumber"), ln.getField("LotNumber"))
-        parts.append(lines.select(
-            "page_id", "landed_at", "record_pos", (F.col("pos") + 1).cast("int").alias("line_pos"),
-            *carry, text_or_empty(ln.getField("TxnLineID")).alias("line_id"), "txn_id",
-            ref_id(ln.getField("ItemRef")).alias("item_list_id"),
-            text_or_empty(ln.getField("Desc")).alias("description"),
-            as_double(ln.getField("Quantity")).alias("quantity"),
-            as_double(ln.getField("Rate")).alias("rate"),
-            text_or_empty(ln.getField("UnitOfMeasure")).alias("unit_of_measure"),
-            ref_id(ln.getField("SalesTaxCodeRef")).alias("tax_code"),
-            (F.lit("") if k == "ES" else unique).alias("unique_identifier"),
-            (as_int(ln.getField("Invoiced"), 0) if k == "SO" else F.lit(0)).alias("invoiced")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = (records.filter(F.col("record_tag").isin(*[ORDER_TAGS[k] for k in kinds]))
+             .select("page_id", "landed_at", "record_pos", "record_tag", *carry,
+                     text("TxnID").alias("txn_id"),
+                     F.posexplode(record_lines()).alias("pos", "line")))
+    ln, tag = F.col("line"), F.col("record_tag")
+    unique = serial_or_lot(ln.getField("SerialNumber"), ln.getField("LotNumber"))
+    return lines.select(
+        "page_id", "landed_at", "record_pos", (F.col("pos") + 1).cast("int").alias("line_pos"),
+        *carry, text_or_empty(ln.getField("TxnLineID")).alias("line_id"), "txn_id",
+        ref_id(ln.getField("ItemRef")).alias("item_list_id"),
+        text_or_empty(ln.getField("Desc")).alias("description"),
+        as_double(ln.getField("Quantity")).alias("quantity"),
+        as_double(ln.getField("Rate")).alias("rate"),
+        text_or_empty(ln.getField("UnitOfMeasure")).alias("unit_of_measure"),
+        ref_id(ln.getField("SalesTaxCodeRef")).alias("tax_code"),
+        F.when(tag == ORDER_TAGS["ES"], F.lit("")).otherwise(unique).alias("unique_identifier"),
+        F.when(tag == ORDER_TAGS["SO"], as_int(ln.getField("Invoiced"), 0)).otherwise(F.lit(0))
+        .alias("invoiced"))
 
 
 def serial_or_lot_rows(records: DataFrame) -> DataFrame:
     """Serial or lot number of every sales-order and invoice line."""
-    lines = order_lines(records, "SO").unionByName(order_lines(records, "IN"))
-    return lines.select("page_id", "record_pos", "line_pos", "line_id", "unique_identifier")
+    numbered = records.filter(F.col("record_tag") != ORDER_TAGS["ES"])
+    return order_lines(numbered).select("page_id", "record_pos", "line_pos", "line_id", "unique_identifier")
 
 
 def order_links(winners: DataFrame) -> DataFrame:
@@ -192,12 +200,12 @@ def orders_union(records: DataFrame) -> DataFrame:
     """One header row per transaction id over all three kinds.
 
     The winner is chosen across the kinds together: greatest TimeModified,
-    then later landed_at, greater page_id, later position.
+    then later landed_at, greater page_id, later position.  Records become
+    header rows before the shuffle, so their lines never move.
     """
-    from stockwright.sources.pages import winning_versions
-    txns = records.filter(F.col("record_tag").isin(*ORDER_TAGS.values()))
-    winners = winning_versions(txns, text("TxnID"), normalize_timestamp(r("TimeModified")))
-    return winners.select(*order_header_columns())
+    headers = (records.filter(F.col("record_tag").isin(*ORDER_TAGS.values()))
+               .select(*LATEST, *order_header_columns()))
+    return latest(headers, "txn_id", ["time_modified", *LATEST]).drop(*LATEST)
 
 
 # ---------------------------------------------------------------- customers

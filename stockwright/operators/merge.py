@@ -36,16 +36,25 @@ def bulk_upsert(target: DataFrame, source: DataFrame, key: str, order: Sequence[
     column (such as ``time_modified``), a stored row that is newer than the
     arriving one is kept.  The result has the target's columns.
     """
+    winners = last_arrival(source, key, order).select(*target.columns)
+    return replace_rows(target, winners, key, keep_newer)
+
+
+def replace_rows(target: DataFrame, arrived: DataFrame, key: str,
+                 keep_newer: str | None = None) -> DataFrame:
+    """The target with every arrived row (one per key) in place of the stored one.
+
+    One full outer join, so neither side is computed twice.
+    """
     cols = target.columns
-    winners = last_arrival(source, key, order).select(*cols)
     stored = target.dropDuplicates([key])
-    if keep_newer is None:
-        return stored.join(winners.select(key), key, "left_anti").unionByName(winners)
-    s, w = stored.alias("s"), winners.alias("w")
+    s, w = stored.alias("s"), arrived.withColumn("_arrived", F.lit(True)).alias("w")
     joined = s.join(w, F.col(f"s.{key}") == F.col(f"w.{key}"), "full_outer")
-    take_new = F.col(f"w.{key}").isNotNull() & (
-        F.col(f"s.{key}").isNull() | F.col(f"s.{keep_newer}").isNull()
-        | (F.col(f"w.{keep_newer}") >= F.col(f"s.{keep_newer}")))
+    take_new = F.col("w._arrived").isNotNull()
+    if keep_newer is not None:
+        take_new = take_new & (
+            F.col(f"s.{key}").isNull() | F.col(f"s.{keep_newer}").isNull()
+            | (F.col(f"w.{keep_newer}") >= F.col(f"s.{keep_newer}")))
     return joined.select(*[F.when(take_new, F.col(f"w.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
                            for c in cols])
 

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from stockwright.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def number_rows(df: DataFrame, order: list[Column | str], name: str = "rank",
                 start: int | Column = 1) -> DataFrame:
     """Add ``name``: start, start+1, ... in the order of ``order`` (which must be total)."""
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.sort(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = ordered.select("*", F.shiftright(mid, _LOCAL_BITS).alias("_part"),

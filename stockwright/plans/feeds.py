@@ -15,7 +15,7 @@ from stockwright.functions.columns import as_double, as_int, constant, flag, nor
 from stockwright.operators import addresses as addr
 from stockwright.operators import entities as ent
 from stockwright.sources import pages as pg
-from stockwright.sources.tables import read_table
+from stockwright.sources.tables import read_table, write_run
 
 ALL_PAGE_TABLES = (pg.ITEM_PAGES, pg.TXN_PAGES, pg.CUSTOMER_PAGES, pg.LIST_PAGES)
 
@@ -92,12 +92,11 @@ def orders_union(spark: SparkSession, folder: str) -> DataFrame:
     return ent.orders_union(records_of(spark, folder, pg.TXN_PAGES))
 
 
-def txn_winners(spark: SparkSession, folder: str, feeds: tuple[str, ...] | None = None
-                ) -> DataFrame:
+def txn_winners(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """The newest version of each landed transaction, with the named record fields only."""
     recs = records_of(spark, folder, pg.TXN_PAGES)
-    if feeds:
-        recs = recs.filter(F.col("feed").isin(*feeds))
     recs = recs.filter(F.col("record_tag").isin(*ent.ORDER_TAGS.values()))
+    recs = pg.with_fields(recs, "TxnID", "TimeModified", *fields)
     return pg.winning_versions(recs, ent.text("TxnID"), normalize_timestamp(ent.r("TimeModified")))
 
 
@@ -110,27 +109,28 @@ def stale_lines(spark: SparkSession, folder: str) -> DataFrame:
     stored lines whose line id that version does not carry.  Output: txn_id,
     line_id, item_list_id, quantity; stored copies of a line appear once.
     """
-    winners = txn_winners(spark, folder)
+    winners = txn_winners(spark, folder, *ent.LINE_TAGS.values())
+    listed = F.transform(F.coalesce(ent.record_lines(), F.array()),
+                         lambda line: F.coalesce(line["TxnLineID"], F.lit("")))
     orders = read_table(spark, folder, "order_state").select(
         "txn_id", F.col("time_modified").alias("_stored_tm")).dropDuplicates(["txn_id"])
     tm = normalize_timestamp(ent.r("TimeModified"))
-    replacing = (winners.select("*", F.col("record_key").alias("txn_id"), tm.alias("_tm"))
+    replacing = (winners.select(F.col("record_key").alias("txn_id"), tm.alias("_tm"),
+                                listed.alias("_listed"))
                  .join(orders, "txn_id", "left")
                  .filter(F.col("_stored_tm").isNull() | F.col("_tm").isNull()
                          | (F.col("_tm") >= F.col("_stored_tm")))
-                 .drop("txn_id", "_tm", "_stored_tm"))
-    current = ent.order_lines(replacing).select("txn_id", "line_id")
+                 .select("txn_id", "_listed"))
     lines = (read_table(spark, folder, "order_line_state")
              .select("txn_id", "line_id", "item_list_id", "quantity")
              .dropDuplicates(["line_id"]))
-    return (lines.join(replacing.select(F.col("record_key").alias("txn_id")), "txn_id",
-                       "left_semi")
-            .join(current, ["txn_id", "line_id"], "left_anti"))
+    still_listed = F.coalesce(F.array_contains("_listed", F.col("line_id")), F.lit(False))
+    return lines.join(replacing, "txn_id").filter(~still_listed).drop("_listed")
 
 
 def order_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each transaction's winning version."""
-    return ent.order_links(txn_winners(spark, folder))
+    return ent.order_links(txn_winners(spark, folder, "LinkedTxn"))
 
 
 def serial_or_lot(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,9 +199,13 @@ def feed_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The address table with a new row for every feed address matching no stored row."""
-    return addr.get_or_create(read_table(spark, folder, "address_state"),
-                              feed_addresses(spark, folder))
+    """The address table with a new row for every feed address matching no stored row.
+
+    The table is written to a run folder and returned read back.
+    """
+    dimension = addr.get_or_create(read_table(spark, folder, "address_state"),
+                                   feed_addresses(spark, folder))
+    return write_run(spark, dimension, "address-dimension", "address_state")
 
 
 def _customer_winners(recs: DataFrame) -> DataFrame:
@@ -316,8 +320,34 @@ def quarantined_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xml_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages set aside as ill-formed: page_id, feed, landed_at, payload."""
-    return quarantined_pages(spark, folder).drop("source")
+    """Pages set aside as ill-formed: page_id, feed, landed_at, payload.
+
+    They are logged with their raw text at level 2 (error) in a quarantine
+    table in a run folder, and returned from there.
+    """
+    logged = quarantined_pages(spark, folder).select(F.lit(2).alias("level"), "*")
+    return write_run(spark, logged, "quarantine", "quarantine").drop("level", "source")
+
+
+def unmapped_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted pages that hold records of a kind no entity map reads.
+
+    Such records reach no table, so this is the report that tells when a map
+    is missing.  Output: source (page table), page_id, feed, record_tag (the
+    first such kind on the page) and records (how many such records it has).
+    """
+    out = None
+    for table in ALL_PAGE_TABLES:
+        known = " or ".join(f"self::{tag}" for tag in table.record_tags)
+        others = f"/QBXML/QBXMLMsgsRs/*/*[not({known})]"
+        # XPath fails on ill-formed text, and a filter may be evaluated after it
+        page = F.when(F.col("accepted"), F.col("payload"))
+        rows = parsed_pages(spark, folder, table, keep_payload=True).select(
+            F.lit(table.name).alias("source"), "page_id", "feed",
+            F.xpath_string(page, F.lit(f"name({others}[1])")).alias("record_tag"),
+            F.xpath_long(page, F.lit(f"count({others})")).alias("records"))
+        out = rows if out is None else out.unionByName(rows)
+    return out.filter(F.col("records") > 0)
 
 
 def xml_path_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,8 +358,8 @@ def xml_path_extract(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = None
     for table in ALL_PAGE_TABLES:
-        p = parsed_pages(spark, folder, table)
-        first = F.col("records").getItem(0).getField("rec")
+        p = pg.parse_pages(pg.read_pages(spark, folder, table), table, every_response=True)
+        first = F.get("records", F.lit(0)).getField("rec")
         key = first.getField("TxnID") if table is pg.TXN_PAGES else first.getField("ListID")
         rows = p.select("page_id", "feed", F.when(F.col("well_formed"), key).alias("first_id"),
                         "status_message")

@@ -18,10 +18,10 @@ from stockwright.functions.columns import constant
 from stockwright.operators import merge, query
 from stockwright.operators import replenishment as rp
 from stockwright.operators import writeback as wb
-from stockwright.session import new_run_dir
+from stockwright.session import ensure_checkpoint_dir, new_run_dir
 from stockwright.sources import pages as pg
 from stockwright.sources.replies import confirmed_renames, parse_replies, refreshed_tokens
-from stockwright.sources.tables import read_table, table_path
+from stockwright.sources.tables import read_table, table_path, write_run
 
 PLAN_INPUTS = ("inventory_state", "order_state", "order_line_state", "bom_state")
 
@@ -30,13 +30,6 @@ def _inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
     return [read_table(spark, folder, t) for t in PLAN_INPUTS]
 
 
-def _persist(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
-    """Write ``df`` into a new run folder and return it read back."""
-    out = new_run_dir(spark, job)
-    df.write.mode("errorifexists").parquet(table_path(out, table))
-    return spark.read.parquet(table_path(out, table))
-
-
 # ---------------------------------------------------------------- replenishment
 
 def planned_inventory(spark: SparkSession, folder: str, as_of: dt.datetime = rp.DEFAULT_AS_OF
@@ -44,7 +37,7 @@ def planned_inventory(spark: SparkSession, folder: str, as_of: dt.datetime = rp.
     """The inventory table after the replenishment plan, written to a run folder."""
     inventory, orders, lines, bom = _inputs(spark, folder)
     updated = rp.replenish(inventory, orders, lines, bom, as_of)
-    return _persist(spark, updated, "replenishment", "inventory_state")
+    return write_run(spark, updated, "replenishment", "inventory_state")
 
 
 def replenishment_plan(spark: SparkSession, folder: str,
@@ -90,7 +83,7 @@ def max_stock_repair(spark: SparkSession, folder: str,
 def replenishment_simple(spark: SparkSession, folder: str,
                          as_of: dt.datetime = rp.DEFAULT_AS_OF) -> DataFrame:
     """The older policy: write tallies and reorder points, then list the parts to send."""
-    updated = _persist(spark, rp.replenish_simple(*_inputs(spark, folder), as_of=as_of),
+    updated = write_run(spark, rp.replenish_simple(*_inputs(spark, folder), as_of=as_of),
                        "replenishment-simple", "inventory_state")
     parts = updated.filter(F.col("product_type") == wb.PART)
     return (wb.prefixed(parts, read_table(spark, folder, "reorder_prefixes"))
@@ -102,8 +95,11 @@ def replenishment_simple(spark: SparkSession, folder: str,
 
 def reorder_change_set(spark: SparkSession, folder: str, as_of: dt.datetime = rp.DEFAULT_AS_OF
                        ) -> DataFrame:
-    """Flagged, prefix-matched parts after the plan, with reorder point and maximum."""
-    return wb.reorder_changes(planned_inventory(spark, folder, as_of),
+    """Flagged, prefix-matched parts after the plan, with reorder point and maximum.
+
+    A selection: the plan is computed, but no inventory table is written.
+    """
+    return wb.reorder_changes(rp.replenish(*_inputs(spark, folder), as_of),
                               read_table(spark, folder, "reorder_prefixes"))
 
 
@@ -123,20 +119,15 @@ def change_batches(spark: SparkSession, folder: str, size: int = 100) -> DataFra
         "list_id", "batch_no", "position")
 
 
-def _reorder_round(spark: SparkSession, folder: str, size: int) -> DataFrame:
-    return wb.round_rows(reorder_change_set(spark, folder), size).filter(
-        F.col("write_round") == "reorder")
-
-
 def mod_requests(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
     """One reorder-point modification document per batch."""
-    return wb.mod_documents(_reorder_round(spark, folder, size)).select(
+    return wb.mod_documents(wb.reorder_rows(reorder_change_set(spark, folder), size)).select(
         F.col("batch_no").cast("int"), "items", "payload")
 
 
 def refetch_requests(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
     """One item query per batch to fetch fresh version tokens after the change."""
-    return wb.refetch_documents(_reorder_round(spark, folder, size)).select(
+    return wb.refetch_documents(wb.reorder_rows(reorder_change_set(spark, folder), size)).select(
         F.col("batch_no").cast("int"), "payload")
 
 
@@ -144,12 +135,12 @@ def reorder_writeback(spark: SparkSession, folder: str, size: int = 100) -> Data
     """Both outbound rounds; the round documents go to an outbox in a run folder.
 
     The max_clear documents (and their refetch queries) are written to the
-    outbox now.  The reorder round's tokens are the ones refreshed after the
-    max_clear replies are reconciled (see ``writeback_reconcile``), so its
-    documents are rendered from the rows returned here at that time.
+    outbox now.  The reorder round needs the tokens that the max_clear replies
+    return: ``send_reorder_round`` writes its documents once they are in.
     """
-    rounds = wb.round_rows(reorder_change_set(spark, folder), size)
-    rounds = _persist(spark, rounds, "reorder-writeback", "rounds")
+    changes = write_run(spark, reorder_change_set(spark, folder), "reorder-changes", "changes")
+    rounds = wb.round_rows(changes, size)
+    rounds = write_run(spark, rounds, "reorder-writeback", "rounds")
     clear = rounds.filter(F.col("write_round") == "max_clear")
     outbox = new_run_dir(spark, "outbox")
     (wb.mod_documents(clear, field="Max", keys=["write_round", "batch_no"])
@@ -159,6 +150,23 @@ def reorder_writeback(spark: SparkSession, folder: str, size: int = 100) -> Data
     return rounds
 
 
+def send_reorder_round(spark: SparkSession, rounds: DataFrame, mod_replies: DataFrame,
+                       size: int = 100) -> DataFrame:
+    """Write the reorder round's documents after the replies to the max_clear round.
+
+    ``rounds`` is what ``reorder_writeback`` returned and ``mod_replies`` the
+    landed replies.  Returns the rows sent: items of failed or unanswered
+    batches are not among them.
+    """
+    parsed = parse_replies(mod_replies).checkpoint(eager=True)
+    rows = write_run(spark, wb.reorder_rows_after_clearing(rounds, parsed, size),
+                     "reorder-round", "rows")
+    outbox = new_run_dir(spark, "outbox")
+    wb.mod_documents(rows).write.parquet(table_path(outbox, "reorder_requests"))
+    wb.refetch_documents(rows).write.parquet(table_path(outbox, "reorder_refetch"))
+    return rows
+
+
 def part_renames(spark: SparkSession, folder: str, item_type: str = wb.PART) -> DataFrame:
     return wb.part_renames(read_table(spark, folder, "inventory_state"), item_type)
 
@@ -166,7 +174,7 @@ def part_renames(spark: SparkSession, folder: str, item_type: str = wb.PART) ->
 def part_rename_writeback(spark: SparkSession, folder: str, item_type: str = wb.PART,
                           size: int = 100) -> DataFrame:
     """Rename candidates in batches; rename and refetch documents go to an outbox."""
-    rows = _persist(spark, wb.rename_rows(read_table(spark, folder, "inventory_state"),
+    rows = write_run(spark, wb.rename_rows(read_table(spark, folder, "inventory_state"),
                                           item_type, size), "rename-writeback", "renames")
     outbox = new_run_dir(spark, "outbox")
     (wb.mod_documents(rows, field="Name", value="new_name",
@@ -179,7 +187,9 @@ def part_rename_writeback(spark: SparkSession, folder: str, item_type: str = wb.
 # ---------------------------------------------------------------- reply reconciliation
 
 def replies(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_replies(read_table(spark, folder, "mod_replies"))
+    """The landed replies, parsed once and checkpointed, as most jobs read them twice."""
+    ensure_checkpoint_dir(spark)
+    return parse_replies(read_table(spark, folder, "mod_replies")).checkpoint(eager=True)
 
 
 def mod_response_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +232,7 @@ def rename_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     confirmed = rename_refresh(spark, folder)
     stored = inventory.select("list_id").join(confirmed, "list_id", "inner")
     updated = merge.partial_upsert(inventory, stored, "list_id", "inventory_state")
-    written = _persist(spark, updated, "rename-reconcile", "inventory_state")
+    written = write_run(spark, updated, "rename-reconcile", "inventory_state")
     return written.join(stored.select("list_id"), "list_id", "left_semi").select(
         "list_id", "name", "edit_sequence")
 

@@ -30,7 +30,7 @@ from stockwright.functions.columns import constant, normalize_timestamp
 from stockwright.operators import addresses as addr
 from stockwright.operators import entities as ent
 from stockwright.operators import merge
-from stockwright.session import new_run_dir
+from stockwright.session import ensure_checkpoint_dir, new_run_dir
 from stockwright.sources import pages as pg
 from stockwright.sources.tables import (LAYOUTS, NEVER, empty_table, read_table, table_path,
                                         with_defaults)
@@ -156,6 +156,21 @@ def with_ids(df: DataFrame, start: DataFrame | int = 1) -> DataFrame:
                      *[c for c in df.columns if c != "id"])
 
 
+def with_lasting_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """BOM lines with the id of the equal stored line, or a fresh one.
+
+    The n-th of several equal lines takes the n-th stored id, so lines that
+    arrive unchanged keep their ids.
+    """
+    same = ["reference_list_id", "list_id", "quantity"]
+    equal = Window.partitionBy(*same)
+    old = stored.dropDuplicates(["id"]).select(
+        F.col("id").alias("_old"), *same, F.row_number().over(equal.orderBy("id")).alias("_nth"))
+    arrived = lines.withColumn("_nth", F.row_number().over(equal.orderBy("quantity")))
+    fresh = with_ids(arrived.join(old, [*same, "_nth"], "left"), stored)
+    return fresh.select(F.coalesce("_old", "id").alias("id"), *lines.columns)
+
+
 Staged = dict[str, tuple[DataFrame, DataFrame]]
 
 
@@ -198,7 +213,8 @@ def item_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | None
     marks = marks if marks is not None else read_table(spark, folder, "sync_marks")
     mark = stored_mark(marks, "inventory")
     pages, parsed = staged(spark, folder, pg.ITEM_PAGES, given)
-    winners = _item_winners(parsed, mark)
+    ensure_checkpoint_dir(spark)
+    winners = _item_winners(parsed, mark).checkpoint(eager=True)
     stored = read_table(spark, folder, "inventory_state")
     incoming = winners.select(*ent.inventory_columns()).select(*stored.columns)
     inventory, written = upsert_winners(stored, incoming, "list_id", keep=["is_edited"])
@@ -208,7 +224,7 @@ def item_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | None
     bom = read_table(spark, folder, "bom_state")
     new_bom = gated_bom(bom, written_winners)
     bom_out = new_bom.filter(F.col("id").isNotNull()).unionByName(
-        with_ids(new_bom.filter(F.col("id").isNull()).drop("id"), bom))
+        with_lasting_ids(new_bom.filter(F.col("id").isNull()).drop("id"), bom))
     summary = next_mark(parsed, written, mark).select(F.lit("inventory").alias("entity"), "*")
     return SyncOutcome("inventory", {"inventory_state": inventory, "bom_state": bom_out},
                        page_errors(parsed, "item_pages"),
@@ -336,8 +352,7 @@ def customer_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | N
         F.lit("customers").alias("entity"), "*")
     if _exists(spark, table_path(folder, "customer_state")):
         # customers that did not arrive again stay
-        others = read_table(spark, folder, "customer_state").join(table.select("list_id"), "list_id", "left_anti")
-        table = others.select(*table.columns).unionByName(table)
+        table = merge.replace_rows(read_table(spark, folder, "customer_state"), table, "list_id")
     return SyncOutcome("customers", {"customer_state": table, "address_state": dimension},
                        page_errors(parsed, "customer_pages"),
                        quarantine_rows(pages, parsed, "customer_pages"), summary)
@@ -353,6 +368,11 @@ LOOKUP_TABLES = {"price_level": "price_level_state", "salesterms": "sales_terms_
 
 
 def lookup_outcomes(spark: SparkSession, folder: str) -> list[SyncOutcome]:
+    """The lookup tables with the accepted records upserted.
+
+    Stored entries that do not arrive stay, so a failed response leaves its
+    table as it was.
+    """
     pages, parsed = staged(spark, folder, pg.LIST_PAGES)
     recs = pg.explode_records(parsed)
     tables = {"price_level": ent.price_levels(recs), "salesterms": ent.sales_terms(recs),
@@ -364,20 +384,23 @@ def lookup_outcomes(spark: SparkSession, folder: str) -> list[SyncOutcome]:
         status = next_mark(mine, df.select("time_modified"), None).select(
             F.lit(entity).alias("entity"), "status", "records",
             F.lit(None).cast("timestamp_ntz").alias("mark"))
-        out.append(SyncOutcome(entity, {LOOKUP_TABLES[entity]:
-                                        with_defaults(df, LOOKUP_TABLES[entity])},
+        name = LOOKUP_TABLES[entity]
+        table = with_defaults(df, name)
+        if _exists(spark, table_path(folder, name)):
+            table = merge.replace_rows(read_table(spark, folder, name), table, "list_id")
+        out.append(SyncOutcome(entity, {name: table},
                                page_errors(mine, "list_pages"),
                                quarantine_rows(pages.filter(F.col("feed").isin(*feeds)), mine,
                                                "list_pages"), status))
     return out
 
 
-def lookup_rows(outcomes: list[SyncOutcome]) -> DataFrame:
+def lookup_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per (list_table, list_id) with its display name and active flag."""
     parts = []
-    for o in outcomes:
-        df = o.tables[LOOKUP_TABLES[o.entity]]
-        parts.append(df.select(F.lit(o.entity).alias("list_table"), "list_id", "name",
+    for entity, name in LOOKUP_TABLES.items():
+        df = spark.read.parquet(paths[name])
+        parts.append(df.select(F.lit(entity).alias("list_table"), "list_id", "name",
                                "is_active"))
     out = parts[0]
     for p in parts[1:]:
@@ -471,9 +494,8 @@ def customer_sync(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The four lookup tables refreshed from the list responses, as one listing."""
     marks = read_table(spark, folder, "sync_marks")
-    outcomes = lookup_outcomes(spark, folder)
-    write_outcomes(spark, outcomes, marks, "lookup-refresh")
-    return lookup_rows(outcomes)
+    paths = write_outcomes(spark, lookup_outcomes(spark, folder), marks, "lookup-refresh")
+    return lookup_rows(spark, paths)
 
 
 def stage_all(spark: SparkSession, folder: str, given: Staged | None = None) -> Staged:
@@ -614,12 +636,14 @@ def rewind_and_backfill(spark: SparkSession, folder: str, entity: str = "invento
 
 def error_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every failure of the landed pages and write-back replies, with levels."""
+    ensure_checkpoint_dir(spark)
     from stockwright.sources.replies import failed_requests, parse_replies
     out = None
     for table in (pg.ITEM_PAGES, pg.TXN_PAGES, pg.CUSTOMER_PAGES, pg.LIST_PAGES):
         rows = page_errors(pg.parse_pages(pg.read_pages(spark, folder, table), table), table.name)
         out = rows if out is None else out.unionByName(rows)
-    replies = parse_replies(read_table(spark, folder, "mod_replies"))
+    replies = parse_replies(read_table(spark, folder, "mod_replies")).filter(
+        F.col("kind") == "mod").checkpoint(eager=True)
     bad = replies.filter(~F.col("well_formed")).select(
         F.lit(ERROR).alias("level"), F.lit("mod_replies").alias("source"),
         F.col("reply_id").alias("ref_id"),

@@ -158,6 +158,17 @@ def record_start_tags(payload: Column, tags: tuple[str, ...]) -> Column:
     return F.regexp_extract_all(F.regexp_replace(payload, _NOISE, ""), F.lit(pattern), 1)
 
 
+def text_after_root(payload: Column) -> Column:
+    """Whether anything but space, comments and instructions follows the root element.
+
+    The XML reader stops at the root's end tag, so it accepts such a page,
+    which is not a well-formed document.
+    """
+    clean = F.regexp_replace(payload, _NOISE, "")
+    rest = F.regexp_replace(clean, r"(?s)^.*?</QBXML\s*>|<\?.*?\?>", "")
+    return clean.rlike(r"</QBXML\s*>") & rest.rlike(r"\S")
+
+
 def tag_positions(order: Column, tag: str) -> Column:
     """1-based positions of one tag in the page's record tag sequence."""
     marked = F.transform(order, lambda x, i: F.when(x == F.lit(tag), i + 1))
@@ -209,9 +220,13 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, "page_id")
 
 
-def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False) -> DataFrame:
+def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False,
+                every_response: bool = False) -> DataFrame:
     """Parse every page once.
 
+    Records are those of accepted pages, or with ``every_response`` also
+    those that a response with another status carries.
+
     Output: page_id, feed, landed_at, page_no, well_formed, has_response,
     response (the response element's name), status_code, status_severity,
     status_message, iterator_id, remaining, accepted, failed, empty,
@@ -228,13 +243,15 @@ def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False)
     # be pushed below a generator, so it never re-evaluates from_xml, while
     # filters on the page columns still reach the scan.
     parse = F.struct(x.alias("x"),
-                     record_start_tags(F.col("payload"), table.record_tags).alias("_order"))
+                     record_start_tags(F.col("payload"), table.record_tags).alias("_order"),
+                     text_after_root(F.col("payload")).alias("_trailing"))
     scanned = pages.select(*base, F.inline_outer(F.array(parse)))
     parsed = scanned.select("*", *[tag_positions(F.col("_order"), t).alias(f"_at_{t}")
                                    for t in table.record_tags])
     msgs = F.col("x.QBXMLMsgsRs")
     resp_cols = [msgs.getField(f.response) for f in table.feeds]
-    well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
+    well_formed = (F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
+                   & ~F.col("_trailing"))
     present = F.greatest(*[F.coalesce(c.isNotNull(), F.lit(False)) for c in resp_cols]) \
         if len(resp_cols) > 1 else resp_cols[0].isNotNull()
 
@@ -273,7 +290,8 @@ def parse_pages(pages: DataFrame, table: PageTable, keep_payload: bool = False)
         F.coalesce(accepted, F.lit(False)).alias("accepted"),
         F.coalesce(empty, F.lit(False)).alias("empty"),
         (~F.coalesce(accepted, F.lit(False)) & ~F.coalesce(empty, F.lit(False))).alias("failed"),
-        F.when(accepted, F.col("records")).alias("records"),
+        (F.col("records") if every_response else F.when(accepted, F.col("records")))
+        .alias("records"),
         F.coalesce(F.when(accepted, F.size("records")), F.lit(0)).alias("record_count"))
 
 
@@ -301,6 +319,12 @@ def explode_records(parsed: DataFrame) -> DataFrame:
                     "r.rec"))
 
 
+def with_fields(records: DataFrame, *fields: str) -> DataFrame:
+    """Records cut down to some of their fields, so that a shuffle moves no others."""
+    return records.withColumn("rec", F.struct(*[F.col("rec").getField(f).alias(f)
+                                                for f in fields]))
+
+
 def winning_versions(records: DataFrame, key: Column, time_modified: Column) -> DataFrame:
     """Per key, the version with the greatest TimeModified.
 

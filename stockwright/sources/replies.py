@@ -46,8 +46,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     refetched (array of item_pos, item_tag, item)."""
     x = F.from_xml(F.col("payload"), REPLY_SCHEMA, XML_OPTIONS)
     base = ["reply_id", "batch_id", "write_round", "kind", "landed_at"]
-    staged = replies.select(*base, x.alias("x"),
-                            record_start_tags(F.col("payload"), ITEM_RET_TAGS).alias("_order"))
+    # A one-row generator keeps filters on the result from parsing again (as for pages).
+    parse = F.struct(x.alias("x"),
+                     record_start_tags(F.col("payload"), ITEM_RET_TAGS).alias("_order"))
+    staged = replies.select(*base, F.inline_outer(F.array(parse)))
     well_formed = F.col("x").isNotNull() & F.col("x._corrupt_record").isNull()
     msgs = F.col("x.QBXMLMsgsRs")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockwright.functions.columns import constant
+from stockwright.session import new_run_dir
 
 S, D, I, L = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
 TS, DATE = T.TimestampNTZType(), T.DateType()
@@ -129,6 +130,13 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def write_run(spark: SparkSession, df: DataFrame, job: str, table: str) -> DataFrame:
+    """Write ``df`` into a new run folder and return it read back."""
+    path = table_path(new_run_dir(spark, job), table)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def default_value(table: str, column: str, dtype: T.DataType) -> Column:
     """The layout default of one column: '' for text, 0 for numbers unless declared."""
     declared = DEFAULTS.get(table, {})
