@@ -18,9 +18,11 @@ from stockwright.functions.columns import constant
 from stockwright.operators import merge, query
 from stockwright.operators import replenishment as rp
 from stockwright.operators import writeback as wb
+from stockwright.operators.numbering import batch_rows
 from stockwright.session import ensure_checkpoint_dir, new_run_dir
 from stockwright.sources import pages as pg
-from stockwright.sources.replies import confirmed_renames, parse_replies, refreshed_tokens
+from stockwright.sources.replies import (batch_outcomes, confirmed_renames, failed_requests,
+                                         parse_replies, refreshed_tokens)
 from stockwright.sources.tables import read_table, table_path, write_run
 
 PLAN_INPUTS = ("inventory_state", "order_state", "order_line_state", "bom_state")
@@ -114,7 +116,6 @@ def max_clear_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_batches(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
-    from stockwright.operators.numbering import batch_rows
     return batch_rows(reorder_change_set(spark, folder), "list_id", size).select(
         "list_id", "batch_no", "position")
 
@@ -136,7 +137,7 @@ def reorder_writeback(spark: SparkSession, folder: str, size: int = 100) -> Data
 
     The max_clear documents (and their refetch queries) are written to the
     outbox now.  The reorder round needs the tokens that the max_clear replies
-    return: ``send_reorder_round`` writes its documents once they are in.
+    return: ``reorder_second_round`` writes its documents once they are in.
     """
     changes = write_run(spark, reorder_change_set(spark, folder), "reorder-changes", "changes")
     rounds = wb.round_rows(changes, size)
@@ -150,21 +151,24 @@ def reorder_writeback(spark: SparkSession, folder: str, size: int = 100) -> Data
     return rounds
 
 
-def send_reorder_round(spark: SparkSession, rounds: DataFrame, mod_replies: DataFrame,
-                       size: int = 100) -> DataFrame:
-    """Write the reorder round's documents after the replies to the max_clear round.
+def reorder_second_round(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
+    """Send the new reorder points once the replies to the max_clear round have landed.
 
-    ``rounds`` is what ``reorder_writeback`` returned and ``mod_replies`` the
-    landed replies.  Returns the rows sent: items of failed or unanswered
-    batches are not among them.
+    Items whose maximum had to be cleared take part with the fresh token of
+    their refetch, or are left out if their batch failed or has no reply.  The
+    outbox holds one request document per batch, the failed batches and the
+    changes left out.
     """
-    parsed = parse_replies(mod_replies).checkpoint(eager=True)
-    rows = write_run(spark, wb.reorder_rows_after_clearing(rounds, parsed, size),
-                     "reorder-round", "rows")
+    parsed = replies(spark, folder).filter(F.col("write_round") == "max_clear")
+    changes = write_run(spark, wb.cleared_changes(reorder_change_set(spark, folder), parsed),
+                        "reorder-round", "changes")
     outbox = new_run_dir(spark, "outbox")
-    wb.mod_documents(rows).write.parquet(table_path(outbox, "reorder_requests"))
+    rows = write_run(spark, batch_rows(changes.filter("ready"), "list_id", size), "reorder-round", "rows")
+    wb.mod_documents(rows, value="reorder_point").write.parquet(table_path(outbox, "reorder_requests"))
     wb.refetch_documents(rows).write.parquet(table_path(outbox, "reorder_refetch"))
-    return rows
+    changes.filter("not ready").drop("ready").write.parquet(table_path(outbox, "left_out"))
+    batch_outcomes(parsed).filter("not passed").write.parquet(table_path(outbox, "failed_batches"))
+    return rows.select("list_id", "batch_no", "position", "edit_sequence", "reorder_point")
 
 
 def part_renames(spark: SparkSession, folder: str, item_type: str = wb.PART) -> DataFrame:
@@ -193,7 +197,6 @@ def replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mod_response_check(spark: SparkSession, folder: str) -> DataFrame:
-    from stockwright.sources.replies import batch_outcomes
     return batch_outcomes(replies(spark, folder)).select("batch_id", "write_round", "requests",
                                                          "failed", "passed")
 
@@ -214,7 +217,6 @@ def partial_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def writeback_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Record batch outcomes and failed requests, then store the refreshed tokens."""
-    from stockwright.sources.replies import batch_outcomes, failed_requests
     parsed = replies(spark, folder).filter(F.col("write_round").isin("max_clear", "reorder"))
     out = new_run_dir(spark, "writeback-reconcile")
     batch_outcomes(parsed).write.parquet(table_path(out, "batch_outcomes"))

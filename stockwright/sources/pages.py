@@ -125,6 +125,11 @@ LIST_PAGES = PageTable("list_pages", (CUSTOMER_TYPE_FEED, TERMS_FEED, SALES_TAX_
 PAGE_TABLES = {t.name: t for t in (ITEM_PAGES, TXN_PAGES, CUSTOMER_PAGES, LIST_PAGES)}
 PAGED_TABLES = (ITEM_PAGES, TXN_PAGES, CUSTOMER_PAGES)
 
+# Item pages whose records ``unify_records`` has given one tag, with their own name as attribute.
+RECORD_TAG, KIND_ATTRIBUTE = "ItemRecord", "_recordKind"
+OPEN_ITEM_PAGES = PageTable("item_pages", (Feed("ItemQueryRq", "ItemQueryRs", (RECORD_TAG,), "inventory"),),
+                            T.StructType([*ITEM_RECORD.fields, T.StructField(KIND_ATTRIBUTE, S, True)]))
+
 STATUS_ATTRIBUTES = ("_requestID", "_statusCode", "_statusSeverity", "_statusMessage",
                      "_iteratorRemainingCount", "_iteratorID")
 # Status codes that report success; 1 means the query matched nothing.
@@ -152,6 +157,27 @@ def page_schema(table: PageTable) -> T.StructType:
                          T.StructField("_corrupt_record", S, True)])
 
 
+# Attributes of a start tag; a quoted value may hold '>'.
+_ATTRIBUTES = r"""(?:\s(?:[^>"'/]|"[^"]*"|'[^']*')*+)?"""
+
+
+def unify_records(pages: DataFrame) -> DataFrame:
+    """Pages in which every element directly under the response is an ``ItemRecord``.
+
+    The element's own name becomes an attribute, so that one schema reads kinds
+    of record that nobody listed.  A match starts where the one before ended,
+    and runs to the end tag of its name; a field of a record must not have the
+    record's own name.  Pages that are not well-formed stay so.
+    """
+    page = F.regexp_replace("payload", r"(?s)<!--.*?-->", "")
+    opening = rf"(?s)^(.*?<QBXMLMsgsRs{_ATTRIBUTES}>\s*<[\w.:-]+{_ATTRIBUTES}>)(.*)$"
+    record = rf"(?s)\G\s*<([\w.:-]+)({_ATTRIBUTES})(?:/>|>(.*?)</\1\s*>)"
+    unified = F.regexp_replace(F.regexp_extract(page, opening, 2), record,
+                               f'<{RECORD_TAG} {KIND_ATTRIBUTE[1:]}="$1"$2>$3</{RECORD_TAG}>')
+    whole = F.when(page.rlike(opening), F.concat(F.regexp_extract(page, opening, 1), unified))
+    return pages.withColumn("payload", F.coalesce(whole, page))
+
+
 def record_start_tags(payload: Column, tags: tuple[str, ...]) -> Column:
     """Record tags in document order, read from the page's start tags."""
     pattern = "<(" + "|".join(tags) + r")[\s/>]"

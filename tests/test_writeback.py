@@ -127,3 +127,21 @@ def test_update_or_insert(spark):
         (1, "inventory", t), (4, "customers", dt.datetime(2026, 1, 1))]
     assert sorted(r.config_key for r in run("estimates").collect()) == [
         "customers", "estimates", "inventory"]
+
+
+def test_second_round_leaves_out_what_was_not_cleared(spark):
+    t = dt.datetime(2026, 6, 1)
+    rows = [(1, 1, "max_clear", "mod", t, _reply([(0, "A", "1", "a")])),
+            (2, 1, "max_clear", "refetch", t, _refetch([("A", "fresh")])),
+            (3, 2, "max_clear", "mod", t, _reply([(3200, "", "", "")])),
+            (4, 2, "max_clear", "refetch", t, _refetch([("B", "unused")])),
+            (5, 3, "reorder", "mod", t, _reply([(0, "C", "1", "c")])),
+            (6, 3, "reorder", "refetch", t, _refetch([("C", "other round")]))]
+    parsed = parse_replies(spark.createDataFrame(
+        rows, "reply_id long, batch_id long, write_round string, kind string, landed_at timestamp_ntz, "
+              "payload string"))
+    changes = spark.createDataFrame([("A", "a", "old", 5, 9), ("B", "b", "old", 5, 9), ("C", "c", "old", 5, -1),
+                                     ("D", "d", "old", 5, 0)],
+                                    "list_id string, name string, edit_sequence string, reorder_point int, max_inv int")
+    got = {r.list_id: (r.edit_sequence, r.ready) for r in wb.cleared_changes(changes, parsed).collect()}
+    assert got == {"A": ("fresh", True), "B": ("old", False), "C": ("old", True), "D": ("old", False)}
