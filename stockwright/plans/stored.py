@@ -151,19 +151,21 @@ def reorder_writeback(spark: SparkSession, folder: str, size: int = 100) -> Data
     return rounds
 
 
-def reorder_second_round(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
-    """Send the new reorder points once the replies to the max_clear round have landed.
+def send_reorder_round(spark: SparkSession, changes: DataFrame, mod_replies: DataFrame,
+                       size: int = 100) -> DataFrame:
+    """Write the reorder round's documents after the replies to the max_clear round.
 
+    ``changes`` are the reorder changes and ``mod_replies`` the landed replies.
     Items whose maximum had to be cleared take part with the fresh token of
     their refetch, or are left out if their batch failed or has no reply.  The
     outbox holds one request document per batch, the failed batches and the
-    changes left out.
+    changes left out.  Returns the rows sent.
     """
-    parsed = replies(spark, folder).filter(F.col("write_round") == "max_clear")
-    changes = write_run(spark, wb.cleared_changes(reorder_change_set(spark, folder), parsed),
-                        "reorder-round", "changes")
-    outbox = new_run_dir(spark, "outbox")
+    ensure_checkpoint_dir(spark)
+    parsed = parse_replies(mod_replies.filter(F.col("write_round") == "max_clear")).checkpoint()
+    changes = write_run(spark, wb.cleared_changes(changes, parsed), "reorder-round", "changes")
     rows = write_run(spark, batch_rows(changes.filter("ready"), "list_id", size), "reorder-round", "rows")
+    outbox = new_run_dir(spark, "outbox")
     wb.mod_documents(rows, value="reorder_point").write.parquet(table_path(outbox, "reorder_requests"))
     wb.refetch_documents(rows).write.parquet(table_path(outbox, "reorder_refetch"))
     changes.filter("not ready").drop("ready").write.parquet(table_path(outbox, "left_out"))
@@ -171,6 +173,12 @@ def reorder_second_round(spark: SparkSession, folder: str, size: int = 100) -> D
     return rows.select("list_id", "batch_no", "position", "edit_sequence", "reorder_point")
 
 
+def reorder_second_round(spark: SparkSession, folder: str, size: int = 100) -> DataFrame:
+    """Send the new reorder points once the replies to the max_clear round have landed."""
+    return send_reorder_round(spark, reorder_change_set(spark, folder),
+                              read_table(spark, folder, "mod_replies"), size)
+
+
 def part_renames(spark: SparkSession, folder: str, item_type: str = wb.PART) -> DataFrame:
     return wb.part_renames(read_table(spark, folder, "inventory_state"), item_type)
 

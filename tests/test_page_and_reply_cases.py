@@ -110,16 +110,14 @@ def _reply(batch, code, key, token):
 
 
 def test_the_reorder_round_takes_fresh_tokens_and_leaves_failed_batches_out(spark):
-    rounds = spark.createDataFrame(
-        [("max_clear", 1, 1, "A", "1", ""), ("max_clear", 2, 1, "B", "1", ""),
-         ("max_clear", 3, 1, "C", "1", "")]
-        + [("reorder", i, 1, k, "1", str(i * 10)) for i, k in enumerate("ABCD", 1)],
-        "write_round string, batch_no int, position int, list_id string, edit_sequence string, value string")
+    changes = spark.createDataFrame(
+        [(k, "name", "1", i * 10, -1 if k == "D" else 5) for i, k in enumerate("ABCD", 1)],
+        "list_id string, name string, edit_sequence string, reorder_point int, max_inv int")
     replies = spark.createDataFrame(_reply(1, 0, "A", "0012") + _reply(2, 3200, "B", "0013"), REPLY)
-    sent = stored.send_reorder_round(spark, rounds, replies, size=1).collect()
+    sent = stored.send_reorder_round(spark, changes, replies, size=1).collect()
     # B failed and C is unanswered; D had no maximum to clear
-    assert sorted((r.batch_no, r.position, r.list_id, r.edit_sequence, r.value) for r in sent) == [
-        (1, 1, "A", "0012", "10"), (2, 1, "D", "1", "40")]
+    assert sorted((r.batch_no, r.position, r.list_id, r.edit_sequence, r.reorder_point) for r in sent) == [
+        (1, 1, "A", "0012", 10), (2, 1, "D", "1", 40)]
 
 
 def test_a_failed_lookup_response_leaves_its_table(spark, folder):
