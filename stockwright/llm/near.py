@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from stockwright.llm import arrow_text
 from stockwright.llm.arrow_text import mix
-from stockwright.llm.components import connected_components, forest
+from stockwright.llm.components import forest
+from stockwright.operators.components import connected_components
 
 SHINGLE = 5
 HASHES = 64

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.components import connected_components, forest
+from stockwright.llm.components import forest
+from stockwright.operators.components import connected_components
 
 # Vectors that the centres are fitted on at most; all vectors are assigned and compared.
 MAX_SAMPLE = 16_384
