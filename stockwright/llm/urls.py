@@ -16,13 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ALLOW, BLOCK = "allow", "block"
+from stockwright.llm.url_terms import SOFT_TERMS, STRICT_TERMS
 
-# Terms that block a URL alone, and terms of which several distinct ones are needed.
-STRICT_TERMS = ("hentai", "milf", "porn", "pornhub", "porno", "xvideos", "xxx")
-SOFT_TERMS = ("adult", "bet", "betting", "casino", "cams", "crack", "dating", "escort", "free",
-              "jackpot", "keygen", "nude", "pills", "poker", "sex", "sexy", "slots", "torrent",
-              "viagra", "warez", "webcam")
+ALLOW, BLOCK = "allow", "block"
 
 # Rules and terms travel to every task, so their number is bounded.
 MAX_ENTRIES = 1_000_000
@@ -44,7 +40,8 @@ class UrlJudge:
         self.terms = ahocorasick.Automaton()
         for weight, terms in ((0, soft), (1, strict)):
             for term in terms:
-                self.terms.add_word(term.translate(_ASCII_LOWER), (term, len(term), weight))
+                for form in term.translate(_ASCII_LOWER).split("|"):
+                    self.terms.add_word(form, (term, len(form), weight))
         if len(self.terms):
             self.terms.make_automaton()
 
@@ -102,7 +99,8 @@ def judge_urls(df: DataFrame, key: str, url: str, rules: Sequence[tuple[str, str
                soft_limit: int = 2) -> DataFrame:
     """Judge every row's URL; no rows are moved between tasks.
 
-    ``rules`` are (verdict, rule) pairs.  Returns the key column, ``host``,
+    ``rules`` are (verdict, rule) pairs.  A term can have several forms, written
+    ``bet|bets``, which count as one.  Returns the key column, ``host``,
     ``path``, ``rule`` (null if none fits), ``verdict``, ``strict_hits`` and
     ``soft_hits``.  A null or empty URL, or one without ``://``, has an empty
     host and path; its text is still searched.  Repeated rows each get a row,

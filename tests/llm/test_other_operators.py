@@ -24,6 +24,11 @@ from stockwright.operators.components import connected_components
     ("http://essex.com/casino", "essex.com", "/casino", None, "allow"),
     ("http://free-casino.com/", "free-casino.com", "/", None, "block"),
     ("http://a.com/casino/casino", "a.com", "/casino/casino", None, "allow"),
+    ("http://a.com/casinos/win", "a.com", "/casinos/win", None, "block"),
+    ("http://a.com/cheap/pills", "a.com", "/cheap/pills", None, "block"),
+    ("http://onlinecasino.com/", "onlinecasino.com", "/", None, "block"),
+    ("http://a.com/linkfarm", "a.com", "/linkfarm", None, "block"),
+    ("http://a.com/win-cheap-flights", "a.com", "/win-cheap-flights", None, "allow"),
 ])
 def test_url_verdicts(spark, url, host, path, rule, verdict):
     df = spark.createDataFrame([(1, url, "h")], "page_id long, url string, host string")
