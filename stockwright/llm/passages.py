@@ -6,7 +6,9 @@ the same place.  Anchors that occur once rule out most of the corpus; around
 the others, the suffixes that a passage may start are sent to the task of
 their anchor.  There each batch of suffixes gets an array in the order of its
 passages' fingerprints, is matched against the arrays of earlier batches, and
-joins them; arrays of equal size are merged, so few are left at any time.
+joins them; arrays of equal size are merged, so few are left at any time.  An
+anchor that very many pieces of text share is split over several tasks; each
+then sends one suffix for each passage to a second comparison between them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from stockwright.llm import arrow_text
 
 # Bytes of the strings that anchors are chosen from.
 ANCHOR = 40
+# Pieces of text around one anchor that a task compares; more are split over several tasks.
+MAX_PIECES = 20_000
 # Low bits that hold a place where hashes are compared; the leftmost of equal strings is the anchor.
 _PLACE = np.uint64(28)
 
@@ -90,6 +94,14 @@ class SuffixFamily:
         first = np.append(True, prints[1:] != prints[:-1])
         return prints[first], entries[order][first]
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Fingerprint and an entry of each passage."""
+        if not self.levels:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        prints, entries = (np.concatenate(x) for x in zip(*self.levels))
+        prints, first = np.unique(prints, return_index=True)
+        return prints, entries[first]
+
     def flags(self) -> np.ndarray:
         """For each passage in order of arrival, whether it occurs again."""
         out = np.zeros(self.size, bool)
@@ -107,6 +119,15 @@ def _runs(flags: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (np.flatnonzero(flags & (~before | edge[:-1])), np.flatnonzero(flags & (~after | edge[1:])))
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages that several tasks have seen, where none of a task's own was a repetition; sorted by fingerprint."""
+    for table in arrow_text.whole_groups(batches, "_print"):
+        prints = table["_print"].to_numpy()
+        same = prints[1:] == prints[:-1]
+        new = (np.append(same, False) | np.append(False, same)) & ~table["_known"].to_numpy()
+        yield from table.select(["_row", "_start", "_end"]).filter(pa.array(new)).to_batches()
+
+
 def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 200) -> DataFrame:
     """Remove every byte of a passage of ``length`` bytes that also starts anywhere else.
 
@@ -144,9 +165,14 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
         find_anchors, "_row long, _anchor long, _first int, _last int")
     # a table of its own, so that Spark can split the join of an anchor that very many texts share
     repeated = (anchors.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-                .select("_anchor").checkpoint())
-    wanted = (anchors.join(repeated, "_anchor").groupBy("_row")
-              .agg(F.collect_list(F.struct("_anchor", "_first", "_last")).alias("_places")))
+                .select("_anchor", F.ceil(F.col("_n") / MAX_PIECES).alias("_parts")).checkpoint())
+    split = not repeated.where("_parts > 1").isEmpty()
+    # the lowest bit says whether an anchor is split
+    part = F.xxhash64("_anchor", F.pmod(F.xxhash64("_row", "_first"), "_parts"))
+    task = (F.when(F.col("_parts") > 1, part.bitwiseOR(F.lit(1))).otherwise(F.col("_anchor").bitwiseAND(F.lit(-2)))
+            if split else F.col("_anchor").bitwiseAND(F.lit(-2)))
+    wanted = (anchors.join(repeated, "_anchor").select("_row", task.alias("_task"), "_first", "_last").groupBy("_row")
+              .agg(F.collect_list(F.struct("_task", "_first", "_last")).alias("_places")))
     # texts cross the network compressed
     packed = source.select("_row", "_key", "_text").mapInArrow(pack, f"_row long, _key {kind}, _packed binary")
 
@@ -155,36 +181,54 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
         for batch in batches:
             for i in range(batch.num_rows):
                 data = unpack(batch.column(1)[i].as_py())
-                anchor, first, last = batch.column(2)[i].values.flatten()
+                task, first, last = batch.column(2)[i].values.flatten()
                 pieces = [data[a:b + length] for a, b in zip(first.to_pylist(), last.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [anchor, pa.repeat(batch.column(0)[i], len(first)), first, pa.array(pieces, pa.binary())],
-                    names=["_anchor", "_row", "_first", "_piece"])
+                    [task, pa.repeat(batch.column(0)[i], len(first)), first, pa.array(pieces, pa.binary())],
+                    names=["_task", "_row", "_first", "_piece"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, pieces = SuffixFamily(), []
+        names = ["_row", "_start", "_end", "_print", "_known"]
         for batch in batches:
-            for rows, data, bounds in arrow_text.blocks(batch, 2):
+            for rows, data, bounds in arrow_text.blocks(batch, 3):
                 counts = np.diff(bounds) - length + 1
                 ends = np.cumsum(counts)
                 start = np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends + counts, counts)
                 family.add(arrow_text.prints(arrow_text.prefix_sums(data), start, start + length))
-                pieces.append((rows.column(0).to_numpy(), rows.column(1).to_numpy(), counts))
+                pieces.append((rows.column(0).to_numpy() & 1 == 1, rows.column(1).to_numpy(),
+                               rows.column(2).to_numpy(), counts))
         if pieces:
-            row, first, counts = (np.concatenate(x) for x in zip(*pieces))
+            shared, row, first, counts = (np.concatenate(x) for x in zip(*pieces))
             begins = np.cumsum(counts) - counts
-            low, high = _runs(family.flags(), begins)
+            flags = family.flags()
+            low, high = _runs(flags, begins)
             piece = np.searchsorted(begins, low, "right") - 1
             shift = first[piece] - begins[piece]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row[piece]), pa.array(low + shift, pa.int32()), pa.array(high + shift + length, pa.int32())],
-                names=["_row", "_start", "_end"])
-
-    spans = (packed.join(wanted, "_row").select("_row", "_packed", "_places")
-             .mapInArrow(cut, "_anchor long, _row long, _first int, _piece binary")
-             .repartition("_anchor").select("_row", "_first", "_piece")
-             .mapInArrow(match, "_row long, _start int, _end int")
-             .groupBy("_row").agg(F.collect_list(F.struct("_start", "_end")).alias("_spans")))
+                [pa.array(row[piece]), pa.array(low + shift, pa.int32()), pa.array(high + shift + length, pa.int32()),
+                 pa.nulls(len(low), pa.int64()), pa.nulls(len(low), pa.bool_())], names=names)
+            if shared.any():
+                prints, entry = family.distinct()
+                for at in range(0, len(entry), 1_000_000):
+                    some, hashes = entry[at:at + 1_000_000], prints[at:at + 1_000_000]
+                    piece = np.searchsorted(begins, some, "right") - 1
+                    some, hashes, piece = (x[shared[piece]] for x in (some, hashes, piece))
+                    start = some - begins[piece] + first[piece]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row[piece]), pa.array(start, pa.int32()), pa.array(start + length, pa.int32()),
+                         pa.array(hashes.view(np.int64)), pa.array(flags[some])], names=names)
+
+    found = (packed.join(wanted, "_row").select("_row", "_packed", "_places")
+             .mapInArrow(cut, "_task long, _row long, _first int, _piece binary")
+             .repartition("_task")
+             .mapInArrow(match, "_row long, _start int, _end int, _print long, _known boolean"))
+    if split:
+        found = found.checkpoint()
+        met = (found.where("_print is not null").repartition("_print").sortWithinPartitions("_print")
+               .mapInArrow(_meet, "_row long, _start int, _end int"))
+        found = found.where("_print is null").select("_row", "_start", "_end").unionByName(met)
+    spans = found.groupBy("_row").agg(F.collect_list(F.struct("_start", "_end")).alias("_spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
