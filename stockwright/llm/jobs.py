@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.llm import bpe, chat, exact, licences, mixing, near, passages, quality, urls, vectors
+from stockwright.llm import (bpe, chat, exact, licences, manifest, mixing, near, passages, pieces, quality, structure,
+                             urls, vectors)
 from stockwright.sources.tables import read_table
 
 # Host rules of the crawl: whole top-level domains and languages of single hosts.
@@ -22,6 +23,7 @@ URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example
              ("allow", "org/fr/"))
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +71,26 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the piece model, decode the ids again and return digests of both."""
+    model = pieces.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    ids = pieces.encode(read_table(spark, folder, "documents"), "doc_id", "text", model)
+    return pieces.decode(ids, "ids", model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_proofs(documents: DataFrame) -> DataFrame:
+    """Prove every document's place in the corpus, by language, and check ``received_text`` against the proof."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    digests = documents.select("doc_id", "lang", manifest.record_digest(*fields, "text").alias("digest"),
+                               manifest.record_digest(*fields, "received_text").alias("received"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return manifest.prove_records(digests, "doc_id", "lang", "digest", "received").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """List every document line that is a licence notice."""
     return licences.scan_licences(read_table(spark, folder, "documents"), "doc_id", "text")
@@ -115,3 +137,42 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     return formatted.select("conv_id", "formatted", "loss_spans").mapInArrow(
         digested, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
                   "formatted_chars long")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair the structure of conversations (conv_id, turn, role, text) and digest the repaired turns.
+
+    ``conversations`` names all of them (conv_id), also those without a turn left.
+    """
+    names = ["conv_id", "turn", "role", "text"]
+    repairs = structure.find_repairs(turns, *names).checkpoint()
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = digest = kind = None
+        for batch in batches:
+            done = []
+            for conv, place, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if place == 0:
+                    if digest:
+                        done.append((key, digest.hexdigest()))
+                    key, digest = conv, hashlib.sha256()
+                digest.update(f"{chr(10) if place else ''}{role}:{text}".encode())
+            kind = batch.schema[0].type
+            yield _keyed(done, kind)
+        if digest:
+            yield _keyed([(key, digest.hexdigest())], kind)
+
+    texts = structure.apply_repairs(turns, *names, repairs).mapInArrow(
+        digested, f"_conv {turns.schema['conv_id'].dataType.simpleString()}, repaired_sha256 string")
+    found = repairs.join(texts, F.col("conv_id").eqNullSafe(F.col("_conv")), "left").drop("_conv")
+    every = conversations.select(F.col("conv_id").alias("_conv")).distinct()
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in (*structure.COUNTS, "cost")]
+    return (every.join(found, F.col("conv_id").eqNullSafe(F.col("_conv")), "left")
+            .select(F.col("_conv").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
+def _keyed(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    keys, digests = zip(*rows) if rows else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(digests, pa.string())],
+                                      names=["_conv", "repaired_sha256"])
