@@ -352,7 +352,8 @@ def customer_sync_outcome(spark: SparkSession, folder: str, marks: DataFrame | N
         F.lit("customers").alias("entity"), "*")
     if _exists(spark, table_path(folder, "customer_state")):
         # customers that did not arrive again stay
-        table = merge.replace_rows(read_table(spark, folder, "customer_state"), table, "list_id")
+        table = merge.replace_rows(read_table(spark, folder, "customer_state"), table, "list_id",
+                                   keep_newer="time_modified")
     return SyncOutcome("customers", {"customer_state": table, "address_state": dimension},
                        page_errors(parsed, "customer_pages"),
                        quarantine_rows(pages, parsed, "customer_pages"), summary)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs: landed pages applied as they arrive."""
 
-from stockwright.streaming.page_stream import stage_page_stream, streaming_sync
+from stockwright.streaming.page_stream import streaming_sync, streaming_sync_paths
 
-__all__ = ["stage_page_stream", "streaming_sync"]
+__all__ = ["streaming_sync", "streaming_sync_paths"]

@@ -1,107 +1,156 @@
-"""The page stream: item, transaction and customer pages applied as they land.
-
-Pages are read with a file ``readStream`` in arrival order, in whatever
-micro-batches the source cuts.  Each micro-batch is parsed once with the same
-``from_xml`` parse as the batch syncs and appended to a staged-pages table
-through Spark's Parquet file sink.  That sink records every committed batch in
-its ``_spark_metadata`` log, so a batch that is retried after a lost executor
-or a restart is written exactly once, and readers only ever see committed
-files.  The source's offsets live in the stream checkpoint, so a restart
-resumes after the last committed batch and never rereads finished pages.
-
-Only the raw text of ill-formed pages is kept in the staged table (for the
-quarantine); well-formed pages keep their parsed records only.
-
-After the stream has drained the pages that are there (``availableNow``),
-the staged pages are folded into the stored tables by the same entity syncs
-that the batch jobs run: per key the newest ``TimeModified`` wins, so the
-result does not depend on how the pages were cut into batches, on a page
-landing twice, or on an older version arriving after a newer one.  The marks
-are written last and held for an entity with a failed page, exactly as in a
-batch full sync.
+"""The page stream: item, transaction and customer pages applied as their files land.
+
+Every run lists the page files and notes those that are new, or have another
+time or size than when they were read, so a file that was replaced counts again.  A
+stream reads these notes, and each micro-batch is parsed once, cut down to the
+newest version of each record and stored under its batch number.  Spark
+remembers in the stream's checkpoint which notes it has read, and a batch that
+was stored before is not stored again, so a run that dies at any point goes on
+where it stopped.
+
+Batches that arrived since the last run are then merged with the versions kept
+so far, which are as many as there are records, not pages.  From these the same
+entity syncs as in the batch jobs make the stored tables: the greatest
+``TimeModified`` wins, so the result does not depend on how the pages were cut
+into batches, on a page that lands twice, or on an older version that lands
+later.  A mark is held while its entity has a failed page, until a page with the
+same id arrives whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.functions.columns import normalize_timestamp
+from stockwright.operators import entities as ent
 from stockwright.plans import sync
 from stockwright.session import ensure_checkpoint_dir
 from stockwright.sources import pages as pg
 from stockwright.sources.tables import read_table
 
 STREAMED_TABLES = (pg.ITEM_PAGES, pg.TXN_PAGES, pg.CUSTOMER_PAGES)
-STAGED_BASE = ("page_id", "feed", "landed_at", "page_no")
+PAGE = "page_id long, feed string, landed_at timestamp_ntz, page_no int, payload string"
+# By default a stream skips files that are a week older than the newest it has seen.
 MAX_FILE_AGE = "36500d"
 
 
 def default_state_dir(spark: SparkSession, folder: str) -> str:
-    """The stream's progress and staged pages for one input folder.
+    """The stream's progress and kept versions for one input folder.
 
     It lies under the shared checkpoint folder and is named after the input
     folder, so a rerun over the same folder resumes the same stream.
     """
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/stockwright-streams/page-sync-{tag}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/stockwright-streams/pages-{tag}"
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def finished(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The outputs of a folder by number, without those whose writing did not end."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return {int(name.split("-")[0]): f"{folder}/{name}" for name in names
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS"))}
 
 
-def staged_page_rows(pages: DataFrame, table: pg.PageTable) -> DataFrame:
-    """Parsed pages, with the raw payload kept only for ill-formed pages."""
-    parsed = pg.parse_pages(pages, table, keep_payload=True)
-    return parsed.withColumn("payload", F.when(~F.col("well_formed"), F.col("payload")))
+def write_numbered(df: DataFrame, folder: str, number: int, **options: object) -> None:
+    """Write an output of that number, unless there is one."""
+    if number not in finished(df.sparkSession, folder):
+        df.write.options(**options).parquet(f"{folder}/{number}-{uuid.uuid4().hex}")
 
 
-def stage_page_stream(spark: SparkSession, source: str, table: pg.PageTable, state_dir: str,
-                      max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start the stream that stages one page table; returns the running query.
+def note_arrivals(spark: SparkSession, source: str, notes: str, per_batch: int = 0) -> None:
+    """Note the Parquet files of a page table that no earlier run has noted as they are now.
 
-    ``source`` is a Parquet file or folder of the page table; new files
-    landing in a folder are picked up by later triggers.
+    Each file of notes is one micro-batch's work; ``per_batch`` limits the page files in it.
     """
-    schema = spark.read.parquet(source).schema
-    # By default the file source skips files more than a week older than the
-    # newest it has seen; a backlog of landed pages must never be skipped.
-    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(spark, source):
-        pages = reader.parquet(source)
-    else:
-        # A table landed as one file: watch its folder for files of that name.
-        parent, name = source.rstrip("/").rsplit("/", 1)
-        pages = reader.option("pathGlobFilter", name).parquet(parent)
-    staged = staged_page_rows(pages, table)
-    writer = (staged.writeStream.format("parquet")
-              .option("checkpointLocation", f"{state_dir}/progress/{table.name}")
-              .queryName(f"stage_{table.name}_{hashlib.sha1(state_dir.encode()).hexdigest()[:8]}")
-              .outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start(f"{state_dir}/staged/{table.name}")
-
-
-def read_staged(spark: SparkSession, state_dir: str, table: pg.PageTable
-                ) -> tuple[DataFrame, DataFrame]:
-    """The committed staged pages of one table as a (raw, parsed) pair.
-
-    ``raw`` holds the text of the ill-formed pages only, which is all the
-    quarantine needs.
+    # only names, times and sizes are read
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
+             .select("path", "modificationTime", "length"))
+    runs = finished(spark, notes)
+    if runs:
+        files = files.join(spark.read.parquet(*runs.values()), files.columns, "left_anti")
+    if not runs or not files.isEmpty():
+        write_numbered(files.coalesce(1).sortWithinPartitions("modificationTime", "path"), notes,
+                       max(runs, default=-1) + 1, maxRecordsPerFile=per_batch)
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """What the latest batch found of each page."""
+    return ent.latest(pages, "page_id", ["batch"])
+
+
+def newest_records(records: DataFrame) -> DataFrame:
+    """The version of each record that the syncs would choose; of equal ones that of the latest batch.
+
+    A transaction's id stands for one record of each kind, an item's for one whatever its kind.
     """
-    staged = spark.read.parquet(f"{state_dir}/staged/{table.name}")
-    raw = staged.filter(~F.col("well_formed")).select(*STAGED_BASE, "payload")
-    return raw, staged.drop("payload")
+    item = F.col("record_tag").isin(*ent.ITEM_TAGS)
+    key = F.struct(F.when(~item, F.col("record_tag")), F.coalesce("id", F.lit("")))
+    return (ent.latest(records.where("time is not null").withColumn("_key", key), "_key",
+                       ["time", "landed_at", "page_id", "batch", "record_pos"]).drop("_key"))
+
+
+def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder: str, per_batch: int = 0) -> None:
+    """Read the page files that have arrived since the last run, in micro-batches."""
+    notes = f"{folder}/arrivals"
+    note_arrivals(spark, source, notes, per_batch)
+    key = "TxnID" if table is pg.TXN_PAGES else "ListID"
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        paths = [row.path for row in arrived.select("path").distinct().collect()]
+        pages = spark.read.parquet(*paths) if paths else spark.createDataFrame([], PAGE)
+        parsed = pg.parse_pages(pages, table, keep_payload=True).checkpoint()
+        found = parsed.drop("records").withColumns({
+            "payload": F.when(~F.col("well_formed"), F.col("payload")), "batch": F.lit(batch)})
+        records = pg.explode_records(parsed).withColumns({
+            "id": ent.r(key), "time": normalize_timestamp(ent.r("TimeModified")), "batch": F.lit(batch)})
+        write_numbered(latest_pages(found), f"{folder}/pages/batches", batch)
+        write_numbered(newest_records(records), f"{folder}/records/batches", batch)
+
+    reader = (spark.readStream.schema("path string, modificationTime timestamp, length long")
+              .option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true"))
+    if per_batch:
+        reader = reader.option("maxFilesPerTrigger", 1)
+    (reader.parquet(notes).writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def merge_batches(spark: SparkSession, folder: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What has been kept of all batches; only those stored since the last run are merged."""
+    batches, merged = finished(spark, f"{folder}/batches"), finished(spark, f"{folder}/merged")
+    last, before = max(batches), max(merged, default=-1)
+    if last > before:
+        new = [path for n, path in batches.items() if n > before]
+        rows = spark.read.parquet(*new, *(path for n, path in merged.items() if n == before))
+        write_numbered(newest(rows), f"{folder}/merged", last)
+        merged = finished(spark, f"{folder}/merged")
+    return spark.read.parquet(merged[last])
+
+
+def staged_table(spark: SparkSession, source: str, table: pg.PageTable, folder: str, per_batch: int = 0
+                 ) -> tuple[DataFrame, DataFrame]:
+    """Take in what has arrived of a page table; the kept pages as a (raw, parsed) pair for the syncs.
+
+    Each record is on a page of its own, and the only other pages are those that failed.
+    """
+    store_batches(spark, source, table, folder, per_batch)
+    failed = merge_batches(spark, f"{folder}/pages", latest_pages).where("failed")
+    records = merge_batches(spark, f"{folder}/records", newest_records)
+    one = records.select("page_id", "feed", "landed_at", "page_no", F.lit(True).alias("well_formed"),
+                         F.lit(False).alias("failed"),
+                         F.array(F.struct("record_pos", "record_tag", "rec")).alias("records"))
+    return (failed.where(~F.col("well_formed")).select("page_id", "feed", "landed_at", "page_no", "payload"),
+            one.unionByName(failed.drop("payload", "batch"), allowMissingColumns=True))
 
 
 def page_sources(folder: str) -> dict[str, str]:
@@ -109,31 +158,19 @@ def page_sources(folder: str) -> dict[str, str]:
     return {t.name: f"{folder.rstrip('/')}/{t.name}.parquet" for t in STREAMED_TABLES}
 
 
-def drain(spark: SparkSession, folder: str, state_dir: str,
-          max_files_per_trigger: int | None = None,
-          sources: dict[str, str] | None = None) -> None:
-    """Stage every page that has landed so far, then stop."""
-    sources = sources or page_sources(folder)
-    running = [stage_page_stream(spark, sources[t.name], t, state_dir, max_files_per_trigger)
-               for t in STREAMED_TABLES]
-    for q in running:
-        q.awaitTermination()
-    for q in running:
-        if q.exception() is not None:
-            raise RuntimeError(f"page stream {q.name} failed: {q.exception()}")
-
-
-def streaming_sync_paths(spark: SparkSession, folder: str, state_dir: str | None = None,
-                         max_files_per_trigger: int | None = None,
+def streaming_sync_paths(spark: SparkSession, folder: str, state_dir: str | None = None, per_batch: int = 0,
                          sources: dict[str, str] | None = None) -> dict[str, str]:
-    """Drain the page streams and fold the staged pages into the stored tables.
+    """Take in the pages that have arrived and write the stored tables that they lead to.
 
     Returns the paths of the written tables (stored tables, error log,
     quarantine, sync summary and marks).
     """
     state_dir = state_dir or default_state_dir(spark, folder)
-    drain(spark, folder, state_dir, max_files_per_trigger, sources)
-    given = {t.name: read_staged(spark, state_dir, t) for t in STREAMED_TABLES}
+    sources = sources or page_sources(folder)
+    with ThreadPoolExecutor(max_workers=len(STREAMED_TABLES)) as pool:
+        pairs = pool.map(lambda t: staged_table(spark, sources[t.name], t, f"{state_dir}/{t.name}", per_batch),
+                         STREAMED_TABLES)
+        given = {t.name: pair for t, pair in zip(STREAMED_TABLES, pairs)}
     marks = read_table(spark, folder, "sync_marks")
     outcomes = sync.full_sync_outcomes(spark, folder, marks, given=given, lookups=False)
     return sync.write_outcomes(spark, outcomes, marks, "stream-sync")

@@ -1,5 +1,7 @@
 """The page stream ends where a batch full sync ends, whatever the batches and restarts."""
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -31,44 +33,97 @@ def _land(landings, root, k):
         parts[k].coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
 
 
+def read_rows(spark, path):
+    return spark.read.parquet(path)
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_stream_with_restart_equals_batch_sync(spark, data_root):
-    src = os.path.join(data_root, "sf0.001")
+TABLES = ("inventory_state", "bom_state", "order_state", "order_line_state", "customer_state", "address_state",
+          "sync_marks", "error_log", "quarantine")
+
+
+def _batch_sync(spark, root):
+    marks = read_table(spark, root, "sync_marks")
+    return sync.write_outcomes(spark, sync.full_sync_outcomes(spark, root, marks, lookups=False), marks, "batch")
+
+
+def _assert_same_tables(spark, a, b):
+    for name in TABLES:
+        x, y = (spark.read.parquet(paths[name]) for paths in (a, b))
+        if name == "bom_state":  # new lines take any free id
+            x, y = x.drop("id"), y.drop("id")
+        assert _same(x, y), name
+
+
+def _pages_by_batch(spark, state, name):
+    batches = ps.finished(spark, f"{state}/{name}/pages/batches")
+    return [spark.read.parquet(path).count() for _, path in sorted(batches.items())]
+
+
+def test_runs_read_only_what_is_new_and_end_as_a_batch_sync(spark, data_root):
     root = tempfile.mkdtemp(prefix="stream-test-")
-    landings = _landing_folder(spark, src, root)
+    landings = _landing_folder(spark, os.path.join(data_root, "sf0.001"), root)
     state = os.path.join(root, "_stream")
-    # first run: two landings, one file per micro-batch; then a stop
     _land(landings, root, 0)
     _land(landings, root, 1)
-    ps.streaming_sync_paths(spark, root, state, max_files_per_trigger=1)
-    # restart after the third landing: only the new files are read
+    ps.streaming_sync_paths(spark, root, state, per_batch=1)
+    before = {name: _pages_by_batch(spark, state, name) for name in PAGES}
     _land(landings, root, 2)
-    paths = ps.streaming_sync_paths(spark, root, state, max_files_per_trigger=1)
-    for name in PAGES:
-        staged = spark.read.parquet(f"{state}/staged/{name}")
-        assert staged.count() == spark.read.parquet(f"{root}/{name}.parquet").count()
-        assert staged.select("page_id").distinct().count() == staged.count()
-    marks = read_table(spark, root, "sync_marks")
-    batch = sync.write_outcomes(spark, sync.full_sync_outcomes(spark, root, marks, lookups=False),
-                                marks, "batch-for-test")
-    for name in ("inventory_state", "order_state", "order_line_state", "customer_state",
-                 "address_state", "sync_marks", "error_log", "quarantine"):
-        assert _same(spark.read.parquet(paths[name]), spark.read.parquet(batch[name])), name
-    inv = spark.read.parquet(paths["inventory_state"])
-    assert inv.count() == inv.select("list_id").distinct().count()
+    paths = ps.streaming_sync_paths(spark, root, state, per_batch=1)
+    for name, parts in landings.items():
+        assert len(before[name]) == 2
+        assert _pages_by_batch(spark, state, name) == before[name] + [parts[2].count()]
+    _assert_same_tables(spark, paths, _batch_sync(spark, root))
+    # nothing new: no batch, and the same tables
+    _assert_same_tables(spark, ps.streaming_sync_paths(spark, root, state), paths)
+    assert len(_pages_by_batch(spark, state, "item_pages")) == 3
+    # batches that come again, as after a lost checkpoint, are not applied twice
+    shutil.rmtree(f"{state}/item_pages/progress")
+    _assert_same_tables(spark, ps.streaming_sync_paths(spark, root, state), paths)
 
 
-def test_stream_in_one_batch_equals_many(spark, data_root):
-    src = os.path.join(data_root, "sf0.001")
-    root = tempfile.mkdtemp(prefix="stream-test-")
-    landings = _landing_folder(spark, src, root)
-    for k in range(3):
-        _land(landings, root, k)
-    one = ps.streaming_sync_paths(spark, root, os.path.join(root, "_one"))
-    many = ps.streaming_sync_paths(spark, root, os.path.join(root, "_many"),
-                                   max_files_per_trigger=1)
-    for name in ("inventory_state", "order_state", "sync_marks"):
-        assert _same(spark.read.parquet(one[name]), spark.read.parquet(many[name])), name
+PAGE = ('<QBXML><QBXMLMsgsRs><ItemQueryRs statusCode="0"><ItemInventoryRet><ListID>made-up</ListID>'
+        '<TimeModified>2026-06-{day}T10:00:00</TimeModified><Name>{name}</Name>'
+        '</ItemInventoryRet></ItemQueryRs></QBXMLMsgsRs></QBXML>')
+
+
+def test_a_replaced_file_counts(spark, data_root):
+    """The pages are made up for the test: the first is broken, then it is landed anew."""
+    src, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    for name in (*STORED, "txn_pages", "customer_pages"):
+        os.symlink(f"{src}/{name}.parquet", f"{root}/{name}.parquet")
+    os.mkdir(f"{root}/item_pages.parquet")
+
+    def land(file, page, payload):
+        rows = spark.createDataFrame([(page, "ItemQueryRq", page, payload)],
+                                     "page_id long, feed string, page_no int, payload string")
+        rows = rows.withColumn("landed_at", F.lit("2026-07-01 00:00:00").cast("timestamp_ntz"))
+        rows.toPandas().to_parquet(f"{root}/item_pages.parquet/{file}.parquet", coerce_timestamps="us")
+
+    def sync_once():
+        paths = ps.streaming_sync_paths(spark, root, os.path.join(root, "_stream"))
+        item = read_rows(spark, paths["inventory_state"]).where("list_id = 'made-up'").collect()
+        mark = read_rows(spark, paths["sync_marks"]).where("config_key = 'inventory'").first().mark_time
+        return [r.name for r in item], mark
+
+    old = read_table(spark, src, "sync_marks").where("config_key = 'inventory'").first().mark_time
+    land("a", 1, "<QBXML>")
+    land("b", 2, PAGE.format(day="02", name="second"))
+    assert sync_once() == (["second"], old)  # a failed page holds the mark
+    land("a", 1, PAGE.format(day="03", name="third"))
+    assert sync_once() == (["third"], dt.datetime(2026, 6, 3, 10))
+    land("b", 2, PAGE.format(day="01", name="older"))
+    assert sync_once() == (["third"], dt.datetime(2026, 6, 3, 10))
+
+
+def test_nothing_has_landed_yet(spark, data_root):
+    src, root = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    for name in STORED:
+        os.symlink(f"{src}/{name}.parquet", f"{root}/{name}.parquet")
+    for name in PAGES:
+        os.mkdir(f"{root}/{name}.parquet")
+    paths = ps.streaming_sync_paths(spark, root, os.path.join(root, "_stream"))
+    assert _same(read_rows(spark, paths["inventory_state"]), read_table(spark, src, "inventory_state"))
