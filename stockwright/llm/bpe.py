@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.llm.arrow_text import blocks
+from stockwright.llm.arrow_text import blocks, lists
 
 # How the published vocabularies split a text into words before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -58,13 +58,6 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
             number += 1
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    bounds = np.zeros(len(arrays) + 1, np.int32)
-    np.cumsum([len(a) for a in arrays], out=bounds[1:])
-    flat = np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat, pa.int32()))
-
-
 class Codes(dict):
     """Token ids by word; a word that is not known yet is encoded when it is asked for."""
 
@@ -145,7 +138,7 @@ def encode(df: DataFrame, key: str, text: str, ranks: dict[bytes, int]) -> DataF
                     keys.append(i)
                 else:
                     known[batch.column(4)[i].as_py()] = batch.column(5)[i].as_py()
-            yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(keys, pa.int32())), _lists(out)],
+            yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(keys, pa.int32())), lists(out)],
                                              names=["_key", "ids"])
 
     # a block goes to the partition of its rows' old place, which keeps their order

@@ -74,8 +74,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the piece model, decode the ids again and return digests of both."""
     model = pieces.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    ids = pieces.encode(read_table(spark, folder, "documents"), "doc_id", "text", model)
-    return pieces.decode(ids, "ids", model).select(
+    return pieces.encode(read_table(spark, folder, "documents"), "doc_id", "text", model, "decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -22,16 +22,16 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.llm.arrow_text import blocks, lists
+
 SPACE = "▁"  # how models write a space
 NEVER = -math.inf  # the score of pieces that do not merge
 
 # A model is sent to every task, so its size is bounded.
 MAX_MODEL_BYTES = 64_000_000
-# Words and pairs of pieces that a task remembers, and the longest word among them.
-MAX_KNOWN = 1_000_000
+# Words, and pairs of pieces, that a task remembers, and the longest word among them.
+MAX_KNOWN = 500_000
 LONG_WORD = 100
-# Texts whose ids are sent back together.
-ROWS = 500
 
 
 def read_model(path: str) -> bytes:
@@ -44,11 +44,11 @@ def read_model(path: str) -> bytes:
 
 
 class Encoder(dict):
-    """Ids by word; a word that is not known yet is encoded when it is asked for."""
+    """Ids by word, as bytes; a word that is not known yet is encoded when it is asked for."""
 
     def __init__(self, model: bytes) -> None:
         super().__init__()
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.model = library(model)
         plain = [i for i in range(self.model.vocab_size())
                  if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))]
         self.ids = {self.model.id_to_piece(i): i for i in plain}
@@ -56,75 +56,102 @@ class Encoder(dict):
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(self.model.is_byte, self.bytes)):
             raise ValueError("the model has no pieces for single bytes")
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.steps = {p: steps for p in self.ids if (steps := list(self.merges(p)))[-1][1] == p}  # others never remain
         self.finder = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merged(piece) == [piece]:  # others never remain
-                self.finder.add_word(piece, piece)
+        spans: dict[str, tuple] = {}
+        for piece in sorted(self.steps):  # a piece comes after those that it begins with
+            shorter = next((spans[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in spans), None)
+            spans[piece] = len(piece), piece, shorter
+            self.finder.add_word(piece, spans[piece])
         self.finder.make_automaton()
-        characters = re.escape("".join(p for p in self.ids if len(p) == 1))
-        self.known = re.compile(f"[{characters}]+|.", re.S)
-        # texts are cut where no piece can lie across: before spaces, and around line ends
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", p, re.S) for p in self.ids)
-        self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else ".+", re.S).findall
-
-    def merged(self, text: str) -> list[str]:
-        """The pieces that remain after all merges; of equal scores the first is merged first."""
-        parts, score = list(text), self.scores.get
-        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > NEVER:
+        self.forget_pairs()
+        single = [p for p in self.ids if len(p) == 1]
+        self.known = re.compile(f"[{re.escape(''.join(single))}]+|.", re.S)
+        # texts are cut where no piece can lie across: before spaces, around line ends and runs of letters
+        letters = "".join(filter(str.isalpha, single))
+        across = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.|[{letters}][^{letters}]|[^{letters}{SPACE}][{letters}]", re.S)
+        words = f"{SPACE}*[{letters}]+|{SPACE}*[^{letters}{SPACE}\n]+|{SPACE}+|\n"
+        self.words = re.compile(".+" if not letters or any(map(across.search, self.ids)) else words, re.S).findall
+
+    def merges(self, text: str) -> Iterator[tuple[float, str, str]]:
+        """Merge a text by itself: each merge's score, with the first and last piece before it.
+
+        Of equal scores the first is merged first.  The last row is what remains.
+        """
+        parts = list(text)
+        while True:
+            scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(scores, default=NEVER)
+            yield best, parts[0], parts[-1]
+            if best == NEVER:
+                return
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del scores[at]
-            if at:
-                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
-            if at < len(scores):
-                scores[at] = score(parts[at] + parts[at + 1], NEVER)
-        return parts
 
     def compatible(self, left: str, right: str) -> bool:
-        """Whether two neighbouring pieces stay as they are."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= MAX_KNOWN:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
-        return known
+        """Whether two neighbouring pieces stay as they are when their text is merged anew.
+
+        Each side merges as it does by itself, until a merge across both is due.
+        """
+        a, b, score = iter(self.steps[left]), iter(self.steps[right]), self.scores.get
+        (ahead, _, end), (behind, start, _) = next(a), next(b)
+        while True:
+            across = score(end + start, NEVER)
+            if across > ahead and across >= behind and across > NEVER:
+                return False
+            if ahead >= behind:
+                if ahead == NEVER:
+                    return True
+                ahead, _, end = next(a)
+            else:
+                behind, start, _ = next(b)
+
+    def forget_pairs(self) -> None:
+        self.pairs: dict[str, dict[str, bool]] = {piece: {} for piece in self.steps}
+        self.known_pairs = 0
+
+    def check(self, left: str, right: str) -> bool:
+        if self.known_pairs >= MAX_KNOWN:
+            self.forget_pairs()
+        self.known_pairs += 1
+        fits = self.pairs[left][right] = self.compatible(left, right)
+        return fits
 
     def cover(self, text: str) -> list[str]:
         """The pieces of a text whose characters are all pieces."""
-        found: list[list[str]] = [[] for _ in text]
-        for last, piece in self.finder.iter(text):
-            found[last - len(piece) + 1].append(piece)  # the longest comes last
-        chosen: list[str] = []
-        ranks: list[int] = []
-        failed = bytearray(len(text) // 8 + 1)  # one bit for each place
-        place, rank = 0, len(found[0]) - 1
-        while place < len(text):
-            while rank >= 0:
-                piece = found[place][rank]
-                end = place + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (not chosen or self.compatible(chosen[-1], piece)):
-                    break
-                rank -= 1
-            if rank >= 0:
-                chosen.append(piece)
-                ranks.append(rank)
-                place = end
-                rank = len(found[place]) - 1 if place < len(text) else 0
+        # the longest piece from each place, which leads to the shorter ones
+        longest = {last - span[0]: span for last, span in self.finder.iter(text)}
+        chosen: list[tuple] = []
+        failed = 0  # one bit for each place
+        place, span, size, after = 0, longest[-1], len(text), None
+        while place < size:
+            while span:
+                end = place + span[0]
+                if not failed or not failed >> end & 1:
+                    if after is None:
+                        break
+                    fits = after.get(span[1])
+                    if fits or fits is None and self.check(chosen[-1][1], span[1]):
+                        break
+                span = span[2]
+            if span:
+                chosen.append(span)
+                place, after, span = end, self.pairs[span[1]], longest.get(end - 1)
             else:
-                failed[place >> 3] |= 1 << (place & 7)
-                place -= len(chosen.pop())
-                rank = ranks.pop() - 1
-        return chosen
-
-    def __missing__(self, word: str) -> list[int]:
-        ids: list[int] = []
+                failed |= 1 << place
+                last = chosen.pop()
+                place, span = place - last[0], last[2]
+                after = self.pairs[chosen[-1][1]] if chosen else None
+        return [span[1] for span in chosen]
+
+    def __missing__(self, word: str) -> bytes:
+        found: list[int] = []
         for part in self.known.findall(word):
             if len(part) > 1 or part in self.ids:
-                ids += map(self.ids.__getitem__, self.cover(part))
+                found += map(self.ids.__getitem__, self.cover(part))
             else:
-                ids += [self.bytes[b] for b in part.encode()]
+                found += [self.bytes[b] for b in part.encode()]
+        ids = array("i", found).tobytes()
         if len(word) <= LONG_WORD:
             if len(self) >= MAX_KNOWN:
                 self.clear()
@@ -134,7 +161,12 @@ class Encoder(dict):
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         words = self.words(self.model.normalize(text))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+
+
+@lru_cache(maxsize=1)
+def library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
 @lru_cache(maxsize=1)
@@ -143,29 +175,32 @@ def encoder(model: bytes) -> Encoder:
     return Encoder(model)
 
 
-def encode(df: DataFrame, key: str, text: str, model: bytes) -> DataFrame:
+def encode(df: DataFrame, key: str, text: str, model: bytes, decoded: str | None = None) -> DataFrame:
     """Return the key column and ``ids``, the ids of the text's pieces, without marks for its begin or end.
 
     The ids are those of the sentencepiece library.  Characters that the model
     lacks become the ids of their bytes; names of control pieces are ordinary
-    text.  A null or empty text has no ids; every row is encoded for itself,
-    also if its key repeats or is null.  Other columns are ignored and an empty
-    table gives an empty result.  Rows stay where they are, and a task holds one
+    text.  With ``decoded``, a column of that name has what ``decode`` makes of
+    the ids, in the same pass.  A null or empty text has no ids; every row is
+    encoded for itself, also if its key repeats or is null.  Other columns are
+    ignored and an empty table gives an empty result.  Rows stay where they are, and a task holds one
     batch of texts and a bounded number of known words.
     """
     source = df.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("_text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(model)
+        ids_of, join = encoder(model).encode, library(model).decode
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                some = batch.slice(first, ROWS)
-                ids = [pieces.encode(value or "") for value in some.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(ids, pa.list_(pa.int32()))],
-                                                 names=["_key", "ids"])
+            for some, _, _ in blocks(batch, 1):
+                ids = [ids_of(value or "") for value in some.column(1).to_pylist()]
+                columns = [some.column(0), lists(ids)]
+                if decoded:
+                    columns.append(pa.array([join(row.tolist()) for row in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=["_key", "ids", "_decoded"][:len(columns)])
 
     kind = source.schema["_key"].dataType.simpleString()
-    return source.mapInArrow(encoded, f"_key {kind}, ids array<int>").withColumnRenamed("_key", key)
+    found = source.mapInArrow(encoded, f"_key {kind}, ids array<int>" + ", _decoded string" * bool(decoded))
+    return found.withColumnsRenamed({"_key": key} | ({"_decoded": decoded} if decoded else {}))
 
 
 def decode(df: DataFrame, ids: str, model: bytes, to: str = "decoded") -> DataFrame:
@@ -175,8 +210,8 @@ def decode(df: DataFrame, ids: str, model: bytes, to: str = "decoded") -> DataFr
     column replaces one of its name.
     """
     @F.arrow_udf("string")
-    def text_of(lists: pa.Array) -> pa.Array:
-        library = encoder(model).model
-        return pa.array([None if row is None else library.decode(row) for row in lists.to_pylist()], pa.string())
+    def text_of(rows: pa.Array) -> pa.Array:
+        join = library(model).decode
+        return pa.array([None if row is None else join(row) for row in rows.to_pylist()], pa.string())
 
     return df.withColumn(to, text_of(F.col(ids)))

@@ -43,7 +43,7 @@ def test_a_full_memory_changes_nothing(model, monkeypatch):
     monkeypatch.setattr(pieces, "MAX_KNOWN", 3)
     small = pieces.Encoder(model)
     assert [small.encode(t).tolist() for t in texts] == whole
-    assert len(small) <= 3 and len(small.pairs) <= 3
+    assert len(small) <= 3 and small.known_pairs <= 3
 
 
 def test_table_of_texts(spark, model):
@@ -52,6 +52,7 @@ def test_table_of_texts(spark, model):
     rows = [(None if i == 5 else i // 2, t, [i], "x") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "id int, text string, ids array<int>, decoded string")  # the last two clash
     got = pieces.decode(pieces.encode(df, "id", "text", model), "ids", model).collect()
+    assert sorted(map(str, pieces.encode(df, "id", "text", model, "decoded").collect())) == sorted(map(str, got))
     assert sorted(((r.id is None, r.id), r.ids, r.decoded) for r in got) == sorted(
         ((r[0] is None, r[0]), library.encode(r[1] or ""), r[1] or "") for r in rows)
     assert pieces.encode(df.limit(0), "id", "text", model).count() == 0
