@@ -8,13 +8,14 @@ shuffle, and those pre-aggregate on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.columns import as_double, as_int, constant, flag, normalize_timestamp
+from stockwright.functions.columns import as_double, as_int, constant, flag, normalize_timestamp, value_kind
 from stockwright.operators import addresses as addr
 from stockwright.operators import entities as ent
 from stockwright.sources import pages as pg
+from stockwright.sources.elements import field_counts, listed_paths, record_elements
 from stockwright.sources.tables import read_table, write_run
 
 ALL_PAGE_TABLES = (pg.ITEM_PAGES, pg.TXN_PAGES, pg.CUSTOMER_PAGES, pg.LIST_PAGES)
@@ -270,28 +271,49 @@ def xml_snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
                        flag(ent.r("IsActive")).alias("is_active"))
 
 
+def every_element(spark: SparkSession, folder: str, table: pg.PageTable) -> DataFrame:
+    """The records of one page table with all their elements, listed by a schema or not."""
+    return record_elements(pg.read_pages(spark, folder, table), table)
+
+
 def xml_column_shred(spark: SparkSession, folder: str) -> DataFrame:
-    """Page text of every page table turned into nested records.
+    """Page text of every page table turned into nested records, with every field they hold.
 
-    One row per page: page_id, feed, well_formed, response, status_code and
-    ``records``, an array of (record_pos, record_tag, rec) with the records
-    as JSON text (the record layouts differ between page tables).  Prologs,
-    processing instructions and comments are skipped by the XML reader.
+    One row per record of an accepted page: source (page table), page_id, feed,
+    record_pos, record_tag and ``fields``, an array of (path, value) with the
+    elements that hold no others, in document order; the value is null for an empty
+    one.  Prologs, processing instructions and comments are skipped.
     """
     out = None
     for table in ALL_PAGE_TABLES:
-        parsed = parsed_pages(spark, folder, table)
-        shred = parsed.select(
-            F.lit(table.name).alias("source"), "page_id", "feed", "well_formed", "response",
-            "status_code",
-            F.transform(F.coalesce("records", F.array()),
-                        lambda x: F.struct(x["record_pos"].alias("record_pos"),
-                                           x["record_tag"].alias("record_tag"),
-                                           F.to_json(x["rec"]).alias("rec"))).alias("records"))
+        fields = F.transform(F.filter("elements", lambda e: ~e["has_elements"]),
+                             lambda e: F.struct(e["path"].alias("path"), e["value"].alias("value")))
+        shred = every_element(spark, folder, table).select(
+            F.lit(table.name).alias("source"), "page_id", "feed", "record_pos", "record_tag", fields.alias("fields"))
         out = shred if out is None else out.unionByName(shred)
     return out
 
 
+def field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the landed records, at any depth, with how often and since when it occurs.
+
+    Output: feed, path, records, filled, most (occurrences in one record), first_landed.
+    """
+    out = None
+    for table in ALL_PAGE_TABLES:
+        counts = field_counts(every_element(spark, folder, table))
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def unread_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields of the catalog that no record schema reads, whose values reach no stored table."""
+    known = [(feed.request, path) for table in ALL_PAGE_TABLES for feed in table.feeds
+             for path in listed_paths(table)]
+    listed = spark.createDataFrame(known, "feed string, path string")
+    return field_catalog(spark, folder).join(listed, ["feed", "path"], "left_anti")
+
+
 def response_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status, iterator, remaining count and outcome of every landed page."""
     out = None
@@ -385,6 +407,36 @@ def sync_progress(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def lost_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in a paged feed where records were announced but never received.
+
+    Every page says how many records are still to come in its iterator's run.
+    Between two received pages the count has to fall by the later one's records,
+    and to zero by the run's end.  Output: feed, iterator_id, after_page (the
+    last page before the gap), before_page (the one behind it, null at the end
+    of a run) and lost, the number of missing records.  A window holds a few
+    numbers for each page of one run.
+    """
+    out = None
+    for table in pg.PAGED_TABLES:
+        # XPath fails on ill-formed text, and a filter may be evaluated after it
+        page = F.when(F.col("accepted"), F.col("payload"))
+        received = (parsed_pages(spark, folder, table, keep_payload=True)
+                    .select("feed", "iterator_id", "remaining", "landed_at", "page_id", "accepted",
+                            F.xpath_long(page, F.lit("count(/QBXML/QBXMLMsgsRs/*/*)")).alias("records"))
+                    .where("accepted and iterator_id is not null and remaining is not null"))
+        out = received if out is None else out.unionByName(received)
+    # a page that landed again takes the place of the one before
+    last = (out.groupBy("feed", "iterator_id", "remaining")
+            .agg(F.max_by(F.struct("page_id", "records"), F.struct("landed_at", "page_id")).alias("page")))
+    run = Window.partitionBy("feed", "iterator_id").orderBy(F.desc("remaining"))
+    behind = F.lead(F.struct("remaining", "page")).over(run)
+    lost = F.col("remaining") - F.coalesce(F.col("behind.remaining") + F.col("behind.page.records"), F.lit(0))
+    return (last.withColumn("behind", behind)
+            .select("feed", "iterator_id", F.col("page.page_id").alias("after_page"),
+                    F.col("behind.page.page_id").alias("before_page"), lost.alias("lost")).where("lost > 0"))
+
+
 # ---------------------------------------------------------------- value profiles
 
 def timestamp_normalize(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,20 +466,23 @@ def boolean_flags(spark: SparkSession, folder: str) -> DataFrame:
     return texts.distinct().select("raw", flag(F.col("raw")).alias("flag"))
 
 
+# Version tokens are text even where they have digits only.
+ALWAYS_TEXT = ("EditSequence",)
+PROFILED_TAGS = ("ItemInventoryRet", "ItemInventoryAssemblyRet", "ItemServiceRet")
+
+
 def value_type_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per item field and value kind, how many leaf values of item records have that kind.
+    """Per item field and value kind, how many values of item records have that kind.
 
-    Every element without child elements directly under an item record
-    counts, including fields the entity maps do not read, so the leaves are
-    listed from the page text by a small per-page helper running inside the
-    tasks; counts are combined per partition before the shuffle.
+    Every element without child elements directly under an item record counts,
+    including fields that the entity maps do not read.
     """
-    from stockwright.functions.leaves import direct_leaves, leaf_kind
-    accepted = parsed_pages(spark, folder, pg.ITEM_PAGES, keep_payload=True).filter("accepted")
-    leaves = accepted.select(F.explode(direct_leaves(F.col("payload"))).alias("leaf"))
-    kinds = leaves.select(F.col("leaf.field").alias("field"),
-                          leaf_kind(F.col("leaf.field"), F.col("leaf.value")).alias("kind"))
-    return kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"))
+    records = every_element(spark, folder, pg.ITEM_PAGES).where(F.col("record_tag").isin(*PROFILED_TAGS))
+    leaves = F.filter("elements", lambda e: ~e["has_elements"] & (F.size(F.split(e["path"], "/")) == 2))
+    field, value = F.substring_index("leaf.path", "/", -1), F.coalesce("leaf.value", F.lit(""))
+    kind = F.when(field.isin(*ALWAYS_TEXT), "STRING").otherwise(value_kind(value))
+    return (records.select(F.explode(leaves).alias("leaf")).select(field.alias("field"), kind.alias("kind"))
+            .groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n")))
 
 
 # Fields that the entity maps read with a default ('' for text and ids, 0 for

@@ -158,7 +158,7 @@ def page_schema(table: PageTable) -> T.StructType:
 
 
 # Attributes of a start tag; a quoted value may hold '>'.
-_ATTRIBUTES = r"""(?:\s(?:[^>"'/]|"[^"]*"|'[^']*')*+)?"""
+ATTRIBUTES = r"""(?:\s(?:[^>"'/]|"[^"]*"|'[^']*')*+)?"""
 
 
 def unify_records(pages: DataFrame) -> DataFrame:
@@ -170,8 +170,8 @@ def unify_records(pages: DataFrame) -> DataFrame:
     record's own name.  Pages that are not well-formed stay so.
     """
     page = F.regexp_replace("payload", r"(?s)<!--.*?-->", "")
-    opening = rf"(?s)^(.*?<QBXMLMsgsRs{_ATTRIBUTES}>\s*<[\w.:-]+{_ATTRIBUTES}>)(.*)$"
-    record = rf"(?s)\G\s*<([\w.:-]+)({_ATTRIBUTES})(?:/>|>(.*?)</\1\s*>)"
+    opening = rf"(?s)^(.*?<QBXMLMsgsRs{ATTRIBUTES}>\s*<[\w.:-]+{ATTRIBUTES}>)(.*)$"
+    record = rf"(?s)\G\s*<([\w.:-]+)({ATTRIBUTES})(?:/>|>(.*?)</\1\s*>)"
     unified = F.regexp_replace(F.regexp_extract(page, opening, 2), record,
                                f'<{RECORD_TAG} {KIND_ATTRIBUTE[1:]}="$1"$2>$3</{RECORD_TAG}>')
     whole = F.when(page.rlike(opening), F.concat(F.regexp_extract(page, opening, 1), unified))
