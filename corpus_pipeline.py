@@ -4,6 +4,11 @@
 before it kept, as (spark, docs, sf_dir), and all but the last return documents
 with the same columns.  ``run`` writes each stage's result to the shared folder
 and reads it again, so a later failure repeats one stage at most.
+
+Documents have to come from Parquet files: the stages tell rows apart by their
+place in the files, so ids may be null or repeat without any text being lost.
+Null and empty texts are documents like others; an empty table passes through all
+stages, and columns that the stages do not know stay as they are.
 """
 
 from __future__ import annotations
@@ -14,14 +19,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.llm import bpe, exact, jobs, mixing, near, quality
+from stockwright.operators.numbering import number_rows
 from stockwright.session import new_run_dir
 from stockwright.sources.tables import read_table
 
 
-def without_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the documents that are not kept; one without an id cannot be named and stays."""
-    dropped = verdicts.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+MAX_BROADCAST_FILES = 100_000
+
+
+def with_places(docs: DataFrame) -> DataFrame:
+    """Add ``_place``: the row's number in the order of the files and of the rows in them."""
+    rows = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    # files of one run are numbered in their names, with more digits from some number on
+    files = number_rows(rows.select("_file", F.length("_file").alias("_length")).distinct(), ["_length", "_file"],
+                        "_number", 0).drop("_length").checkpoint()
+    # beyond that many files, Spark shuffles the documents to them
+    known = F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
+    return (rows.join(known, "_file").withColumn("_place", F.shiftleft("_number", 40) + F.col("_index"))
+            .drop("_file", "_index", "_number"))
+
+
+def without_copies(placed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the rows that are not kept."""
+    return placed.join(verdicts.where("not kept").select("_place"), "_place", "left_anti").drop("_place")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,28 +53,31 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group with equal texts."""
-    return without_copies(docs, exact.exact_duplicates(docs, "doc_id", "text"))
+    """Keep the first document of each group with equal texts."""
+    placed = with_places(docs)
+    return without_copies(placed, exact.exact_duplicates(placed, "_place", "text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group linked by shared word shingles."""
-    return without_copies(docs, near.near_duplicates(docs, "doc_id", "text"))
+    """Keep the first document of each group linked by shared word shingles."""
+    placed = with_places(docs)
+    return without_copies(placed, near.near_duplicates(placed, "_place", "text"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents by their source's weight, and put them in training order."""
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
-    places = (mixing.mix_sources(keyed, "_row", "text", "source").dropDuplicates(["_row"])
-              .select("_row", F.explode("positions").alias("_position")))
-    return (keyed.join(places, "_row").repartitionByRange("_position").sortWithinPartitions("_position")
-            .select(docs.columns))
+    placed = with_places(docs)
+    uses = (mixing.mix_sources(placed, "_place", "text", "source")
+            .select("_place", F.explode("positions").alias("_position")))
+    return placed.join(uses, "_place").sort("_position", "_place").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
+    """The token ids of each document, with its ``place`` in the training order and sorted by it."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
-    return bpe.encode(docs, "doc_id", "text", ranks)
+    rows = with_places(docs).select(F.struct("_place", "doc_id").alias("_row"), "text")
+    return (bpe.encode(rows, "_row", "text", ranks)
+            .select("_row.doc_id", F.col("_row._place").alias("place"), "ids").sort("place"))
 
 
 STAGES = [

@@ -114,12 +114,12 @@ def matrix(column: pa.Array, dtype: type, width: int) -> np.ndarray:
     return np.frombuffer(flat, dtype).reshape(-1, width)
 
 
-def lists(arrays: list[np.ndarray]) -> pa.Array:
+def lists(arrays: list[np.ndarray], kind: pa.DataType = pa.int32()) -> pa.Array:
     """One list of whole numbers for each array."""
     bounds = np.zeros(len(arrays) + 1, np.int32)
     np.cumsum([len(a) for a in arrays], out=bounds[1:])
     flat = np.concatenate(arrays) if arrays else np.zeros(0, np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat, pa.int32()))
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat, kind))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

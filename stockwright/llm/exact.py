@@ -71,8 +71,9 @@ def exact_duplicates(df: DataFrame, key: str, text: str,
         .alias("_text"))
     small = recipes(rows, "_text", fingerprint).select(
         "_key", F.sha2("_text", 256).alias("text_sha256"), "_recipe")
+    # written once, so that Spark can split a text with very many copies in the join
     groups = small.groupBy("_recipe").agg(F.min("_key").alias("keep_id"),
-                                          F.count(F.lit(1)).alias("group_size"))
+                                          F.count(F.lit(1)).alias("group_size")).checkpoint()
     return (small.join(groups, "_recipe")
             .select(F.col("_key").alias(key), "keep_id", "group_size",
                     F.col("_key").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))

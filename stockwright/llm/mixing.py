@@ -84,8 +84,9 @@ def mix_sources(df: DataFrame, key: str, text: str, source: str,
     order fixed by ``seed`` and the key, and a use counts when its middle lies
     within the target, so a source misses its target by half a document at
     most.  A null source is a source; rows with one key may change places but
-    have the same size only if they are copies.  An empty table gives an empty
-    result, and other columns are ignored.
+    have the same size only if they are copies.  Rows come in the order of their
+    first use, unused ones last.  An empty table gives an empty result, and other
+    columns are ignored.
     """
     rows = df.select(F.col(key).alias("_key"), F.col(source).cast("string").alias("source"),
                      word_count(F.col(text).cast("string")).alias("size"))
@@ -112,4 +113,5 @@ def mix_sources(df: DataFrame, key: str, text: str, source: str,
     positions = F.transform(uses, lambda at: position_of(at / F.col("target"), F.col("_rank")))
     return placed.select(
         F.col("_key").alias(key), "source", "size", "source_size", "target",
-        (F.size(uses) * F.col("size")).cast("long").alias("taken"), positions.alias("positions"))
+        (F.size(uses) * F.col("size")).cast("long").alias("taken"), positions.alias("positions")
+    ).sort(F.get("positions", F.lit(0)).asc_nulls_last())

@@ -2,10 +2,12 @@
 
 A text is the set of its runs of five words, and 64 minwise hashes stand for
 the set.  Independent trees search for similar sets: a node sends each text on
-by the value of a hash that the node chooses, so similar texts tend to stay
-together; a node with few texts is compared exhaustively, a larger one settles
-what resembles its pivot and branches again.  Texts that look half alike in any node form candidate groups, and
-within these all links are settled on the full sets.
+by the value of a hash that the node chooses, and a third of all nodes by a
+second one as well, so two texts that are three quarters alike share one path on
+average, however deep a tree goes.  A node with few texts is compared
+exhaustively; a larger one compares some of them with all others and branches
+again, until what is left has been linked.  Texts that look half alike in any
+node form candidate groups, and within these all links are settled on the full sets.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,12 @@ from stockwright.operators.components import connected_components
 SHINGLE = 5
 HASHES = 64
 TREES = 16
-DEPTH = 3
 # Nodes up to this size are compared exhaustively.
 SMALL_NODE = 4096
 # Sets with a similarity of 0.75 agree in fewer than half of 64 hashes once in 100,000 times.
 LIKELY = HASHES // 2
-# Texts that agree with a large node's pivot in so many hashes need no further search there.
-SETTLED = HASHES * 5 // 8
+# Texts of a larger node that are compared with all others before it branches.
+PIVOTS = 16
 # Shingles of a candidate group that one task compares; larger groups are compared in blocks.
 TASK_SHINGLES = 2_000_000
 
@@ -91,27 +93,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["_key", "n_shingles", "_digest", "_hashes"])
 
 
-def children(node: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The node below for each row, by the hash that its node chooses."""
-    chosen = (node % np.uint64(HASHES)).astype(np.int64)
-    return mix(node ^ mix(hashes[np.arange(len(node)), chosen].astype(np.uint64) + np.uint64(1)))
-
-
-def roots() -> np.ndarray:
-    """Where each tree starts; every third tree branches twice at its root."""
-    return mix(np.arange(1, TREES + TREES // 3 + 1, dtype=np.uint64))
+def children(node: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes below, by one or two hashes that each row's node chooses, and their rows."""
+    rows = np.arange(len(node))
+    first = node % np.uint64(HASHES)
+    more = rows[(node >> np.uint64(8)) % np.uint64(3) == 0]
+    second = (first + np.uint64(1) + (node >> np.uint64(16)) % np.uint64(HASHES - 1))[more] % np.uint64(HASHES)
+    rows, chosen = np.append(rows, more), np.append(first, second)
+    value = hashes[rows, chosen.astype(np.int64)].astype(np.uint64)
+    return mix(node[rows] ^ mix(value + (chosen + np.uint64(1) << np.uint64(32)))), rows
 
 
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send rows (_id, _hashes) into all trees, and those with a node and a group on from there."""
     for batch in batches:
         hashes = arrow_text.matrix(batch.column(1), np.uint32, HASHES)
-        if batch.num_columns == 3:
-            below, rows = children(batch.column(2).to_numpy().view(np.uint64), hashes), batch.column(0)
+        if batch.num_columns == 4:
+            below, rows = children(batch.column(2).to_numpy().view(np.uint64), hashes)
+            groups = batch.column(3).take(pa.array(rows))
         else:
-            tops = roots()
-            below = children(np.repeat(tops, len(hashes)), np.tile(hashes, (len(tops), 1)))
-            rows = pa.concat_arrays([batch.column(0)] * len(tops))
-        yield pa.RecordBatch.from_arrays([rows, pa.array(below.view(np.int64))], names=["_id", "_node"])
+            tops = np.repeat(mix(np.arange(1, TREES + 1, dtype=np.uint64)), len(hashes))
+            below, rows = children(tops, np.tile(hashes, (TREES, 1)))
+            rows %= max(len(hashes), 1)
+            groups = pa.nulls(len(rows), pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(below.view(np.int64)), groups],
+                                         names=["_id", "_node", "_group"])
 
 
 def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,45 +143,71 @@ def _compare_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                              names=["src", "dst"])
 
 
-def _compare_with_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the hashes in which each row agrees with the pivot of its node."""
-    for batch in batches:
-        a, b = (arrow_text.matrix(batch.column(c), np.uint32, HASHES) for c in (1, 4))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array((a == b).sum(1), pa.int32())],
-                                         names=["_id", "_hashes", "_node", "_pivot", "_alike"])
+def _compare_with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the rows of each part of a node with its pivots, which come first in the part.
+
+    A row without a group joins that of the first pivot that it resembles.
+    """
+    for table in arrow_text.whole_groups(batches, "_task"):
+        batch = table.combine_chunks().to_batches()[0]
+        task = batch.column(0).to_numpy()
+        hashes = arrow_text.matrix(batch.column(3), np.uint32, HASHES)
+        pivot = batch.column(5).to_numpy(zero_copy_only=False)
+        ids = batch.column(2).to_numpy()
+        cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist(), len(task)]
+        for first, last in zip(cuts, cuts[1:]):
+            middle = first + int(pivot[first:last].sum())
+            if middle == last:
+                continue
+            order = np.argsort(ids[first:middle]) + first
+            alike = np.stack([(hashes[middle:last] == hashes[p]).sum(1) >= LIKELY for p in order], 1)
+            alike &= ids[middle:last, None] != ids[order]
+            rows = batch.slice(middle, last - middle)
+            group = pa.array(ids[order][alike.argmax(1)], mask=~alike.any(1))
+            near = arrow_text.lists([ids[order][a] for a in alike], pa.int64())
+            done = pa.array(np.isin(ids[middle:last], ids[order]))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(2), rows.column(3), rows.column(1), pc.coalesce(rows.column(4), group), near, done],
+                names=["_id", "_hashes", "_node", "_group", "_near", "_done"])
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (src, dst) that connect all likely near-duplicates among sets (_id, _hashes).
 
-    In a node too large for an exhaustive comparison, texts that clearly
-    resemble a pivot are settled by their link to it, as whatever is close to
-    them resembles the pivot too; the others branch again.  Each node draws its
-    own pivot, so the trees check each other.
+    Rows of a large node that resemble one pivot are connected, so a node whose rows all
+    belong to one group needs no more search.  Pivots are drawn from the rows
+    outside the node's main group, and leave it once they have met all others.
     """
-    links, frontier = [], sets.mapInArrow(_branch, "_id long, _node long")
-    pivots = sets.select(F.col("_id").alias("_pivot"), F.col("_hashes").alias("_pivot_hashes"))
-    for _ in range(DEPTH):
-        sizes = (frontier.groupBy("_node")
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.min(F.struct(F.xxhash64("_node", "_id").alias("_draw"), "_id")).alias("_least"))
-                 .where("_n > 1").select("_node", "_n", F.col("_least._id").alias("_pivot")))
-        rows = frontier.join(sizes, "_node").join(sets, "_id").checkpoint()
+    links, frontier = [], sets.mapInArrow(_branch, "_id long, _node long, _group long")
+    while True:
+        draw = F.xxhash64("_node", "_id")
+        grouped = (F.count("_group") == F.count("*")) & (F.min("_group") == F.max("_group"))
+        nodes = (frontier.groupBy("_node")
+                 .agg(F.count("*").alias("_n"), F.min_by("_group", draw).alias("_main"),
+                      F.coalesce(grouped, F.lit(False)).alias("_settled"))
+                 .where("_n > 1 and not _settled").drop("_settled").checkpoint())
+        rows = frontier.join(nodes, "_node").join(sets, "_id").checkpoint()
         links.append(rows.where(F.col("_n") <= SMALL_NODE).select("_node", "_id", "_hashes")
                      .repartition("_node").sortWithinPartitions("_node", "_id")
                      .mapInArrow(_compare_small, "src long, dst long"))
-        large = rows.where(F.col("_n") > SMALL_NODE)
+        large = rows.where(F.col("_n") > SMALL_NODE).withColumn("_parts", F.ceil(F.col("_n") / SMALL_NODE))
         if large.isEmpty():
-            break
-        compared = (large.join(pivots, "_pivot").select("_id", "_hashes", "_node", "_pivot", "_pivot_hashes")
-                    .mapInArrow(_compare_with_pivot,
-                                "_id long, _hashes binary, _node long, _pivot long, _alike int")
-                    .checkpoint())
-        links.append(compared.where((F.col("_alike") >= LIKELY) & (F.col("_id") != F.col("_pivot")))
-                     .select(F.col("_id").alias("src"), F.col("_pivot").alias("dst")))
-        frontier = (compared.where(F.col("_alike") < SETTLED).select("_id", "_hashes", "_node")
-                    .mapInArrow(_branch, "_id long, _node long"))
-    return reduce(DataFrame.unionByName, links).distinct()
+            return reduce(DataFrame.unionByName, links).distinct()
+        columns = ["_node", "_id", "_hashes", "_group"]
+        pivots = (large.where("_group is null or _main is null or _group != _main")
+                  .groupBy("_node", F.pmod(draw, F.lit(PIVOTS)).alias("_slot"))
+                  .agg(F.min_by(F.struct("_id", "_hashes", "_group", "_parts"), draw).alias("_pivot"))
+                  .select("_node", "_pivot.*").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))))
+        members = large.withColumn("_part", F.pmod(F.xxhash64("_id"), "_parts"))
+        task = F.xxhash64("_node", F.col("_part").cast("long")).alias("_task")
+        compared = (members.select(task, *columns, F.lit(False).alias("_first"))
+                    .unionByName(pivots.select(task, *columns, F.lit(True).alias("_first")))
+                    .repartition("_task").sortWithinPartitions("_task", F.desc("_first"))
+                    .mapInArrow(_compare_with_pivots, "_id long, _hashes binary, _node long, _group long, "
+                                                      "_near array<long>, _done boolean").checkpoint())
+        links.append(compared.select(F.col("_id").alias("src"), F.explode("_near").alias("dst")))
+        frontier = (compared.where("not _done").select("_id", "_hashes", "_node", "_group")
+                    .mapInArrow(_branch, "_id long, _node long, _group long"))
 
 
 def exact_links(owner: np.ndarray, values: np.ndarray, n: int, percent: int) -> np.ndarray:
