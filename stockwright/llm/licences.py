@@ -1,8 +1,9 @@
 """Licence scan: texts compared with licence notices, file headers and whole licences.
 
 Text and notices are normalised to lower-case words; their likeness is the
-Dice coefficient of their sets of word pairs.  Each line is compared, and each
-window of words from a notice's size up, across line breaks.  A passage that
+Dice coefficient of their sets of word pairs.  Each line is compared, and windows
+of words across line breaks, from the shortest that can be like a notice to the
+longest; what is found is then cut down to where the notice begins and ends.  A passage that
 reaches the threshold shares so many pairs with the notice that one of any few
 more than the rest is among them; texts without such a pair are left out
 before any pair is looked up.
@@ -42,7 +43,8 @@ WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
 
 # Notices are sent to every task, so their number is bounded.
 MAX_NOTICES = 10_000
-# Windows grow in steps of this part of a notice, or of one word.
+# Windows grow in steps of this part of a notice, or of one word.  A notice with fewer pairs
+# than that only names its licence, so it is not looked for in parts.
 STEPS = 15
 
 
@@ -103,11 +105,11 @@ def like_segments(segments: DataFrame, index: DataFrame, narrow: float) -> DataF
             .agg(F.first("licence").alias("licence"), F.first("_start").alias("_start"),
                  F.first("_length").alias("_length"), F.first("_size").alias("_size"),
                  F.first("_notice_size").alias("_notice_size"), F.count(F.lit(1)).alias("_shared"))
-            .drop("_line", "_notice"))
+            .drop("_line"))
 
 
 def like_windows(texts: DataFrame, index: DataFrame, narrow: float, threshold: float) -> DataFrame:
-    """Compare all windows of each text (_row, _pairs), from a notice's length to the longest that can be like it.
+    """Compare the windows of each text (_row, _pairs) whose length lets them be like a notice.
 
     A pair counts in the windows that begin after its last occurrence and not
     after itself, so running sums over those bounds give the size of every window's set.
@@ -129,7 +131,10 @@ def like_windows(texts: DataFrame, index: DataFrame, narrow: float, threshold: f
                    ["_notice", "_pair"], "left"))
     last = F.lag("_at", 1, -1).over(Window.partitionBy("_row", "_notice", "_pair").orderBy("_at"))
     step = F.greatest(F.lit(1), F.floor(F.col("_length") / STEPS).cast("int"))
-    bounds = (pairs.withColumn("_last", last).withColumn("_window", F.explode(F.sequence("_length", longest, step)))
+    shorter = F.when(F.col("_notice_size") < STEPS, 0).otherwise(
+        step * F.floor((1 - narrow) * F.col("_length") / step).cast("int"))
+    bounds = (pairs.withColumn("_last", last)
+              .withColumn("_window", F.explode(F.sequence(F.col("_length") - shorter, longest, step)))
               .withColumn("_from", F.greatest(F.col("_last") + 1, F.col("_at") - F.col("_window") + 1))
               .where(F.col("_from") <= F.col("_at"))
               .withColumn("_known", F.coalesce("_known", F.lit(0)))
@@ -144,10 +149,26 @@ def like_windows(texts: DataFrame, index: DataFrame, narrow: float, threshold: f
     return (bounds.withColumn("_size", F.sum("_more").over(so_far).cast("int"))
             .withColumn("_shared", F.sum("_more_shared").over(so_far))
             .where(2 * F.col("_shared") >= threshold * (F.col("_size") + F.col("_notice_size")))
-            .select("_row", "licence", (F.col("_low") + F.col("_begin")).alias("_start"),
+            .select("_row", "_notice", "licence", (F.col("_low") + F.col("_begin")).alias("_start"),
                     F.col("_window").alias("_length"), "_size", "_notice_size", "_shared"))
 
 
+def cut_down(found: DataFrame, texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Passages (_row, _match) from their first to their last pair of the notice, with the likeness of these."""
+    passage = found.select("_row", "_match._start", F.col("_match._end").alias("_end"), "_match._notice", "_match.licence")
+    inside = F.slice("_pairs", F.col("_start") + 1, F.col("_end") - F.col("_start"))
+    known = index.select("_notice", "_pair", "_notice_size")
+    ends = (passage.join(texts, "_row").select(*passage.columns, F.posexplode(inside).alias("_at", "_pair"))
+            .join(F.broadcast(known), ["_notice", "_pair"])
+            .groupBy("_row", "_start", "_notice", "licence", "_notice_size")
+            .agg((F.col("_start") + F.min("_at")).alias("_first"), (F.max("_at") - F.min("_at") + 1).alias("_length"),
+                 F.count_distinct("_pair").alias("_shared")))
+    size = F.size(F.array_distinct(F.slice("_pairs", F.col("_first") + 1, F.col("_length"))))
+    return (ends.join(texts, "_row")
+            .select("_row", "licence", F.col("_first").alias("_start"),
+                    (2 * F.col("_shared") / (size + F.col("_notice_size"))).alias("dice")))
+
+
 def scan_licences(df: DataFrame, key: str, text: str,
                   notices: Mapping[str, str | Sequence[str]] | None = None,
                   threshold: float = 0.8, by_line: bool = True) -> DataFrame:
@@ -164,6 +185,8 @@ def scan_licences(df: DataFrame, key: str, text: str,
     """
     # sets of sizes a <= b have a coefficient of 2a / (a + b) at most
     narrow = threshold / (2 - threshold)
+    # a window may be longer than the passage in it by a step
+    least = threshold * (1 + narrow) / (1 + narrow + 1 / STEPS) if by_line else threshold
     # written once, so that later plans do not carry the texts
     index = notice_pairs(df.sparkSession, known_notices() if notices is None else notices).checkpoint()
     telling = F.split(F.lit("\n".join(sorted(telling_pairs(index.collect(), narrow)))), "\n")
@@ -181,8 +204,8 @@ def scan_licences(df: DataFrame, key: str, text: str,
                             (F.array_position("_line_of", F.col("_line") + 1) - 1).cast("int").alias("_start"),
                             neighbours(words_of(F.col("_text"))).alias("_pairs")))
         alike = like_segments(segments, index, narrow).unionByName(
-            like_windows(texts.select("_row", "_pairs"), index, narrow, threshold))
-        line = F.get("_line_of", F.col("_match._start"))
+            like_windows(texts.select("_row", "_pairs"), index, narrow, least))
+        line = F.get("_line_of", F.col("_start"))
     else:
         counted = texts
         alike = like_segments(texts.select("_row", F.lit(0).alias("_line"), F.lit(0).alias("_start"), "_pairs"),
@@ -192,13 +215,22 @@ def scan_licences(df: DataFrame, key: str, text: str,
     # in the order in which passages are preferred
     match = F.struct((F.col("_size") + F.col("_notice_size") - 3 * F.col("_shared")).alias("_rank"),
                      (-2 * F.col("_shared") / (F.col("_size") + F.col("_notice_size"))).alias("_unlike"),
-                     "licence", "_start", (F.col("_start") + F.col("_length")).alias("_end"))
+                     "licence", "_start", (F.col("_start") + F.col("_length")).alias("_end"), "_notice",
+                     "_notice_size")
     apart = F.aggregate("_matches", F.slice("_matches", 1, 1), lambda chosen, m: F.when(
         F.exists(chosen, lambda c: (c["_start"] < m["_end"]) & (m["_start"] < c["_end"])), chosen)
         .otherwise(F.concat(chosen, F.array(m))))
-    found = (alike.select("_row", match.alias("_match")).where(-F.col("_match._unlike") >= threshold)
+    found = (alike.select("_row", match.alias("_match")).where(-F.col("_match._unlike") >= least)
              .groupBy("_row").agg(F.sort_array(F.collect_list("_match")).alias("_matches"))
              .select("_row", F.explode(apart).alias("_match")))
-    return (found.join(counted, "_row")
-            .select(F.col("_key").alias(key), line.cast("int").alias("line"), F.col("_match.licence").alias("licence"),
-                    (-F.col("_match._unlike")).alias("dice")))
+    def as_found(rows: DataFrame) -> DataFrame:
+        return rows.select("_row", "_match.licence", "_match._start", (-F.col("_match._unlike")).alias("dice"))
+
+    if by_line:
+        found, short = found.checkpoint(), F.col("_match._notice_size") < STEPS
+        found = (cut_down(found.where(~short), texts.select("_row", "_pairs"), index)
+                 .unionByName(as_found(found.where(short))))
+    else:
+        found = as_found(found)
+    return (found.where(F.col("dice") >= threshold).join(counted, "_row")
+            .select(F.col("_key").alias(key), line.cast("int").alias("line"), "licence", "dice"))
