@@ -187,11 +187,11 @@ def serial_or_lot_rows(records: DataFrame) -> DataFrame:
     return order_lines(numbered).select("page_id", "record_pos", "line_pos", "line_id", "unique_identifier")
 
 
-def order_links(winners: DataFrame) -> DataFrame:
+def order_links(winners: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Directed links from each winning transaction record to the ones linked to it."""
-    return (winners.select(text("TxnID").alias("base_id"),
+    return (winners.select(*carry, text("TxnID").alias("base_id"),
                            F.posexplode(r("LinkedTxn")).alias("pos", "link"))
-            .select("base_id", (F.col("pos") + 1).cast("int").alias("link_pos"),
+            .select(*carry, "base_id", (F.col("pos") + 1).cast("int").alias("link_pos"),
                     text_or_empty(F.col("link.TxnID")).alias("link_id"),
                     text_or_empty(F.col("link.TxnType")).alias("link_type")))
 

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.columns import constant
-from stockwright.operators import merge, query
+from stockwright.operators import merge, query, search
 from stockwright.operators import replenishment as rp
 from stockwright.operators import writeback as wb
 from stockwright.operators.numbering import batch_rows
 from stockwright.session import ensure_checkpoint_dir, new_run_dir
 from stockwright.sources import pages as pg
+from stockwright.sources.outputs import derived_table
 from stockwright.sources.replies import (batch_outcomes, confirmed_renames, failed_requests,
                                          parse_replies, refreshed_tokens)
 from stockwright.sources.tables import read_table, table_path, write_run
@@ -50,9 +51,15 @@ def replenishment_plan(spark: SparkSession, folder: str,
 
 def trailing_year_demand(spark: SparkSession, folder: str,
                          as_of: dt.datetime = rp.DEFAULT_AS_OF) -> DataFrame:
+    """Each known item's sales-order quantity over the year before ``as_of``.
+
+    It comes from a derived table of daily sums, so another ``as_of`` does not
+    read the order lines again.
+    """
     inventory, orders, lines, _ = _inputs(spark, folder)
-    return rp.trailing_year_demand(inventory, orders, lines, as_of).select(
-        "item_list_id", F.col("t_dec").cast("double").alias("demand"))
+    days = derived_table(spark, folder, ["order_state", "order_line_state"], "daily-demand",
+                         lambda: rp.daily_demand(orders, lines))
+    return rp.demand_from_days(inventory, days, as_of).select("item_list_id", F.col("t_dec").cast("double").alias("demand"))
 
 
 def reorder_point_direct(spark: SparkSession, folder: str,
@@ -297,14 +304,34 @@ def select_where(spark: SparkSession, folder: str,
 def like_search(spark: SparkSession, folder: str, term: str = "valve",
                 search_columns=("name", "sku", "details"), limit: int = 50,
                 offset: int = 0) -> DataFrame:
-    return query.like_search(read_table(spark, folder, "inventory_state"), term,
-                             list(search_columns), [("is_active", "=", 1)], "list_id",
+    """Active items with the term in any of several columns, newest first.
+
+    A derived table of three-letter pieces names the candidates, and only these
+    are compared with the term; a term without a piece is compared with all rows.
+    """
+    inventory = read_table(spark, folder, "inventory_state")
+    if search.pieces_of(term):
+        columns = sorted(search_columns)
+        pieces = derived_table(spark, folder, ["inventory_state"], f"text-pieces-{'-'.join(columns)}",
+                               lambda: search.text_pieces(inventory, "list_id", columns))
+        inventory = search.candidates(inventory, "list_id", pieces, term)
+    return query.like_search(inventory, term, list(search_columns), [("is_active", "=", 1)], "list_id",
                              True, limit, offset, ["list_id", "name"])
 
 
 def newest_first_page(spark: SparkSession, folder: str, limit: int = 50,
                       offset: int = 0) -> DataFrame:
-    return query.page(read_table(spark, folder, "address_state"), "id", limit, offset, True)
+    """One page of the address table.
+
+    The first page is a top-k; a later one is found by the row counts of key
+    ranges, so the rows before it are neither read nor sorted.
+    """
+    addresses = read_table(spark, folder, "address_state")
+    if offset > 0:
+        ranges = derived_table(spark, folder, ["address_state"], "ranges-id",
+                               lambda: search.key_ranges(addresses, "id"))
+        addresses, offset = search.page_within(addresses, "id", ranges, limit, offset)
+    return query.page(addresses, "id", limit, offset, True)
 
 
 DEMAND_BY_CUSTOMER_SQL = """

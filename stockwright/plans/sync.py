@@ -20,6 +20,7 @@ shared by every table a sync derives from them.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -32,6 +33,7 @@ from stockwright.operators import entities as ent
 from stockwright.operators import merge
 from stockwright.session import ensure_checkpoint_dir, new_run_dir
 from stockwright.sources import pages as pg
+from stockwright.sources.outputs import finished, state_of, write_once
 from stockwright.sources.tables import (LAYOUTS, NEVER, empty_table, read_table, table_path,
                                         with_defaults)
 
@@ -660,16 +662,34 @@ def error_log(spark: SparkSession, folder: str) -> DataFrame:
     return out.unionByName(bad).unionByName(failed)
 
 
+def append_links(spark: SparkSession, pages: DataFrame, table: str, run: str) -> DataFrame:
+    """Append the links of landed transaction pages to a lasting table, once for each run and page.
+
+    ``table`` is the folder of the link table, which keeps one output for each
+    run.  A run that is repeated, also after it died, adds nothing twice, and pages
+    that an earlier run has read are left out.  Returns the whole table.
+    """
+    ensure_checkpoint_dir(spark)
+    earlier = finished(spark, table)
+    if run not in earlier:
+        stored = spark.read.parquet(*earlier.values()) if earlier else None
+        if stored is not None:
+            pages = pages.join(stored.select("page_id").distinct(), "page_id", "left_anti")
+        # a page without links leaves a row with only its id
+        records = pg.explode_records(pg.parse_pages(pages, pg.TXN_PAGES))
+        links = ent.order_links(records, ("page_id",)).drop("link_pos")
+        read = pages.select("page_id").join(links.select("page_id").distinct(), "page_id", "left_anti")
+        rows = with_ids(links.unionByName(read, allowMissingColumns=True), stored if stored is not None else 1)
+        write_once(rows, table, run)
+        earlier = finished(spark, table)
+    return with_defaults(spark.read.parquet(*earlier.values()).where("base_id is not null"), "order_link_state")
+
+
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Links of every transaction record in accepted pages appended to a link table."""
-    recs = pg.explode_records(pg.parse_pages(pg.read_pages(spark, folder, pg.TXN_PAGES),
-                                             pg.TXN_PAGES))
-    links = ent.order_links(recs).drop("link_pos")
-    target = empty_table(spark, "order_link_state")
-    appended = target.unionByName(with_defaults(with_ids(links, 1), "order_link_state"))
-    out = new_run_dir(spark, "link-append")
-    appended.write.parquet(table_path(out, "order_link_state"))
-    return spark.read.parquet(table_path(out, "order_link_state"))
+    """Links of every transaction record in accepted pages appended to the folder's link table."""
+    source = table_path(folder, pg.TXN_PAGES.name)
+    place = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stockwright-appended/{hashlib.sha1(source.encode()).hexdigest()}"
+    return append_links(spark, pg.read_pages(spark, folder, pg.TXN_PAGES), place, state_of(spark, source))
 
 
 # ---------------------------------------------------------------- bootstrap

@@ -20,7 +20,6 @@ same id arrives whole.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,6 +31,7 @@ from stockwright.operators import entities as ent
 from stockwright.plans import sync
 from stockwright.session import ensure_checkpoint_dir
 from stockwright.sources import pages as pg
+from stockwright.sources.outputs import files_of, finished, write_once
 from stockwright.sources.tables import read_table
 
 STREAMED_TABLES = (pg.ITEM_PAGES, pg.TXN_PAGES, pg.CUSTOMER_PAGES)
@@ -50,38 +50,17 @@ def default_state_dir(spark: SparkSession, folder: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/stockwright-streams/pages-{tag}"
 
 
-def finished(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The outputs of a folder by number, without those whose writing did not end."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return {}
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
-    return {int(name.split("-")[0]): f"{folder}/{name}" for name in names
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS"))}
-
-
-def write_numbered(df: DataFrame, folder: str, number: int, **options: object) -> None:
-    """Write an output of that number, unless there is one."""
-    if number not in finished(df.sparkSession, folder):
-        df.write.options(**options).parquet(f"{folder}/{number}-{uuid.uuid4().hex}")
-
-
 def note_arrivals(spark: SparkSession, source: str, notes: str, per_batch: int = 0) -> None:
     """Note the Parquet files of a page table that no earlier run has noted as they are now.
 
     Each file of notes is one micro-batch's work; ``per_batch`` limits the page files in it.
     """
-    # only names, times and sizes are read
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
-             .select("path", "modificationTime", "length"))
-    runs = finished(spark, notes)
+    files, runs = files_of(spark, source), finished(spark, notes)
     if runs:
         files = files.join(spark.read.parquet(*runs.values()), files.columns, "left_anti")
     if not runs or not files.isEmpty():
-        write_numbered(files.coalesce(1).sortWithinPartitions("modificationTime", "path"), notes,
-                       max(runs, default=-1) + 1, maxRecordsPerFile=per_batch)
+        write_once(files.coalesce(1).sortWithinPartitions("modificationTime", "path"), notes, len(runs),
+                   maxRecordsPerFile=per_batch)
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
@@ -114,8 +93,8 @@ def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder:
             "payload": F.when(~F.col("well_formed"), F.col("payload")), "batch": F.lit(batch)})
         records = pg.explode_records(parsed).withColumns({
             "id": ent.r(key), "time": normalize_timestamp(ent.r("TimeModified")), "batch": F.lit(batch)})
-        write_numbered(latest_pages(found), f"{folder}/pages/batches", batch)
-        write_numbered(newest_records(records), f"{folder}/records/batches", batch)
+        write_once(latest_pages(found), f"{folder}/pages/batches", batch)
+        write_once(newest_records(records), f"{folder}/records/batches", batch)
 
     reader = (spark.readStream.schema("path string, modificationTime timestamp, length long")
               .option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true"))
@@ -127,14 +106,14 @@ def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder:
 
 def merge_batches(spark: SparkSession, folder: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What has been kept of all batches; only those stored since the last run are merged."""
-    batches, merged = finished(spark, f"{folder}/batches"), finished(spark, f"{folder}/merged")
+    batches = {int(n): path for n, path in finished(spark, f"{folder}/batches").items()}
+    merged = {int(n): path for n, path in finished(spark, f"{folder}/merged").items()}
     last, before = max(batches), max(merged, default=-1)
     if last > before:
         new = [path for n, path in batches.items() if n > before]
         rows = spark.read.parquet(*new, *(path for n, path in merged.items() if n == before))
-        write_numbered(newest(rows), f"{folder}/merged", last)
-        merged = finished(spark, f"{folder}/merged")
-    return spark.read.parquet(merged[last])
+        write_once(newest(rows), f"{folder}/merged", last)
+    return spark.read.parquet(finished(spark, f"{folder}/merged")[str(last)])
 
 
 def staged_table(spark: SparkSession, source: str, table: pg.PageTable, folder: str, per_batch: int = 0

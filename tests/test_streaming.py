@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 
 from stockwright.plans import sync
 from stockwright.sources.tables import read_table
+from stockwright.sources.outputs import finished
 from stockwright.streaming import page_stream as ps
 
 STORED = ("inventory_state", "bom_state", "order_state", "order_line_state", "address_state",
@@ -59,8 +60,8 @@ def _assert_same_tables(spark, a, b):
 
 
 def _pages_by_batch(spark, state, name):
-    batches = ps.finished(spark, f"{state}/{name}/pages/batches")
-    return [spark.read.parquet(path).count() for _, path in sorted(batches.items())]
+    batches = finished(spark, f"{state}/{name}/pages/batches")
+    return [spark.read.parquet(batches[n]).count() for n in sorted(batches, key=int)]
 
 
 def test_runs_read_only_what_is_new_and_end_as_a_batch_sync(spark, data_root):
