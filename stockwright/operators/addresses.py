@@ -81,7 +81,8 @@ def resolve(keyed_records: DataFrame, dimension: DataFrame) -> DataFrame:
     ``keyed_records`` has record_key, owner and the two address structs
     ``ship`` and ``bill``; an id is -1 when no dimension row matches.
     """
-    ids = address_ids(dimension)
+    # written once, so that Spark can split an address that very many records share
+    ids = address_ids(dimension).checkpoint()
     out = keyed_records
     for role in ("ship", "bill"):
         flat = out.select("*", F.col("owner").alias("customer_list_id"),

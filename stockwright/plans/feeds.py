@@ -485,19 +485,29 @@ def value_type_profile(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n")))
 
 
-# Fields that the entity maps read with a default ('' for text and ids, 0 for
-# numbers, 1970-01-01 for dates), per page table; "A.B" is child B of element A.
+# Fields that the entity maps read with a default ('' for text and ids, 0 for numbers and flags,
+# 1970-01-01 for dates), by record kind; "A.B" is child B of element A.
+_ITEM = ("Name", "FullName", "EditSequence", "IsActive", "UnitOfMeasureSetRef.FullName", "SalesDesc", "PurchaseDesc",
+         "SalesPrice", "AverageCost", "QuantityOnHand", "QuantityOnOrder", "QuantityOnSalesOrder", "ReorderPoint", "Max")
+_ORDER = ("CustomerRef.ListID", "CustomerRef.FullName", "TermsRef.ListID", "ItemSalesTaxRef.ListID", "SalesRepRef.ListID",
+          "TxnDate", "DueDate", "RefNumber", "PONumber", "FOB", "Subtotal", "SalesTaxTotal")
+_SHIPPED = ("ShipDate", "ShipMethodRef.ListID")
+_TERMS = ("Name", "IsActive", "StdDueDays", "StdDiscountDays", "DiscountPct")
 DEFAULTED_FIELDS = {
-    pg.ITEM_PAGES: ("UnitOfMeasureSetRef.FullName", "SalesDesc", "PurchaseDesc", "SalesPrice",
-                    "AverageCost", "QuantityOnHand", "QuantityOnOrder", "QuantityOnSalesOrder",
-                    "ReorderPoint", "Max", "IsActive"),
-    pg.TXN_PAGES: ("CustomerRef.ListID", "TermsRef.ListID", "ShipMethodRef.ListID",
-                   "ItemSalesTaxRef.ListID", "SalesRepRef.ListID", "TxnDate", "DueDate",
-                   "ShipDate", "RefNumber", "PONumber", "FOB", "Memo", "Subtotal",
-                   "SalesTaxTotal", "TotalAmount"),
-    pg.CUSTOMER_PAGES: ("CustomerTypeRef.ListID", "TermsRef.ListID", "SalesRepRef.ListID",
-                        "ItemSalesTaxRef.ListID", "CompanyName", "Phone", "AltPhone", "Fax",
-                        "Email", "Balance", "CreditLimit"),
+    pg.ITEM_PAGES: dict.fromkeys(ent.ITEM_TAGS, _ITEM),
+    pg.TXN_PAGES: {
+        "SalesOrderRet": (*_ORDER, *_SHIPPED, "TotalAmount", "IsManuallyClosed", "IsFullyInvoiced"),
+        "EstimateRet": (*_ORDER, "TotalAmount", "IsActive"),
+        "InvoiceRet": (*_ORDER, *_SHIPPED, "AppliedAmount", "BalanceRemaining", "IsPending", "IsPaid")},
+    pg.CUSTOMER_PAGES: {
+        "CustomerRet": ("FullName", "IsActive", "CustomerTypeRef.ListID", "TermsRef.ListID", "SalesRepRef.ListID",
+                        "ItemSalesTaxRef.ListID", "CompanyName", "Phone", "AltPhone", "Fax", "Email", "Balance",
+                        "CreditLimit")},
+    pg.LIST_PAGES: {
+        "CustomerTypeRet": ("Name", "IsActive"), "StandardTermsRet": _TERMS, "DateDrivenTermsRet": _TERMS,
+        "SalesTaxCodeRet": ("Name", "IsActive", "IsTaxable", "Desc", "ItemSalesTaxRef.ListID"),
+        "ItemSalesTaxRet": ("Name", "IsActive", "ItemDesc", "TaxRate"),
+        "SalesRepRet": ("Initial", "IsActive", "SalesRepEntityRef.FullName")},
 }
 
 
@@ -518,9 +528,11 @@ def field_defaults(spark: SparkSession, folder: str) -> DataFrame:
     the (small) shuffle on the grouping keys.
     """
     cells = None
-    for table, fields in DEFAULTED_FIELDS.items():
-        values = F.array(*[F.struct(F.lit(f).alias("field"), _field_path(f).alias("value"))
-                           for f in fields])
+    for table, kinds in DEFAULTED_FIELDS.items():
+        values = F.coalesce(*[
+            F.when(F.col("record_tag").isin(*[tag for tag in kinds if kinds[tag] == fields]), F.array(*[
+                F.struct(F.lit(f).alias("field"), _field_path(f).alias("value")) for f in fields]))
+            for fields in dict.fromkeys(kinds.values())])
         part = records_of(spark, folder, table).select("feed", "record_tag",
                                                        F.inline(values))
         cells = part if cells is None else cells.unionByName(part)

@@ -2,6 +2,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from stockwright.plans import stored, sync
 from stockwright.sources.tables import read_table
 
@@ -10,6 +12,10 @@ STORED = ("inventory_state", "bom_state", "order_state", "order_line_state", "ad
 PAGES = ("item_pages", "txn_pages", "customer_pages", "list_pages")
 
 
+LASTING = ("customer_state", "order_link_state", "price_level_state", "sales_terms_state", "tax_code_state",
+           "sales_rep_state")
+
+
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
@@ -26,17 +32,36 @@ def test_sync_over_its_own_output_changes_nothing(spark, data_root):
     root = tempfile.mkdtemp(prefix="rerun-test-")
     for name in PAGES:
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
-    for name in STORED:
+    for name in (*STORED, *LASTING):
         path = first.get(name, f"{src}/{name}.parquet")
         spark.read.parquet(path).write.parquet(f"{root}/{name}.parquet")
     second = _full_sync(spark, root)
-    for name in ("inventory_state", "order_state", "order_line_state", "sync_marks"):
-        assert _same(spark.read.parquet(first[name]), spark.read.parquet(second[name])), name
+    for name in ("inventory_state", "order_state", "order_line_state", "sync_marks", "bom_state", *LASTING):
+        a, b = (spark.read.parquet(run[name]) for run in (first, second))
+        if name == "order_link_state":  # the links of orders that arrive again take new ids
+            a, b = a.drop("id"), b.drop("id")
+        assert _same(a, b), name
     # addresses keep their ids; nothing new is created on the rerun
     assert _same(spark.read.parquet(first["address_state"]),
                  spark.read.parquet(second["address_state"]))
 
 
+def test_older_pages_change_no_newer_row(spark, data_root, tmp_path):
+    """The stored rows are made newer than all pages for the test."""
+    src = os.path.join(data_root, "sf0.001")
+    first, root = _full_sync(spark, src), str(tmp_path)
+    for name in (*PAGES, *STORED, *LASTING):
+        df = spark.read.parquet(first.get(name, f"{src}/{name}.parquet"))
+        if name in ("inventory_state", "order_state", "customer_state"):
+            df = df.withColumn("time_modified", F.lit("2030-01-01").cast("timestamp_ntz"))
+        if name == "sync_marks":
+            df = df.withColumn("mark_time", F.lit("1970-01-01").cast("timestamp_ntz"))
+        df.write.parquet(f"{root}/{name}.parquet")
+    second = _full_sync(spark, root)
+    for name in ("inventory_state", "bom_state", "order_state", "order_line_state", "customer_state", "address_state"):
+        assert _same(read_table(spark, root, name), spark.read.parquet(second[name])), name
+
+
 def test_rerun_with_same_inputs_gives_same_tables(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     a, b = _full_sync(spark, src), _full_sync(spark, src)
