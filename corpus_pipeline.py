@@ -25,6 +25,8 @@ from stockwright.sources.tables import read_table
 
 
 MAX_BROADCAST_FILES = 100_000
+# A place is a file's number and, in so many bits, the row's number in it.
+FILE_BITS = 40
 
 
 def with_places(docs: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def with_places(docs: DataFrame) -> DataFrame:
                         "_number", 0).drop("_length").checkpoint()
     # beyond that many files, Spark shuffles the documents to them
     known = F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
-    return (rows.join(known, "_file").withColumn("_place", F.shiftleft("_number", 40) + F.col("_index"))
+    return (rows.join(known, "_file").withColumn("_place", F.shiftleft("_number", FILE_BITS) + F.col("_index"))
             .drop("_file", "_index", "_number"))
 
 
@@ -76,8 +78,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """The token ids of each document, with its ``place`` in the training order and sorted by it."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
     rows = with_places(docs).select(F.struct("_place", "doc_id").alias("_row"), "text")
+    file = F.shiftright("place", FILE_BITS).cast("int")
+    files = with_places(docs.select("doc_id")).select(F.max(F.shiftright("_place", FILE_BITS))).first()[0] or 0
+    # each file's rows stay together; a sort would encode all texts twice, to find its ranges first
     return (bpe.encode(rows, "_row", "text", ranks)
-            .select("_row.doc_id", F.col("_row._place").alias("place"), "ids").sort("place"))
+            .select("_row.doc_id", F.col("_row._place").alias("place"), "ids")
+            .repartitionById(files + 1, file).sortWithinPartitions("place"))
 
 
 STAGES = [

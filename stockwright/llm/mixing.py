@@ -114,4 +114,4 @@ def mix_sources(df: DataFrame, key: str, text: str, source: str,
     return placed.select(
         F.col("_key").alias(key), "source", "size", "source_size", "target",
         (F.size(uses) * F.col("size")).cast("long").alias("taken"), positions.alias("positions")
-    ).sort(F.get("positions", F.lit(0)).asc_nulls_last())
+    ).sort(F.get("positions", F.lit(0)).asc_nulls_last(), key)

@@ -119,6 +119,44 @@ def _runs(flags: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (np.flatnonzero(flags & (~before | edge[:-1])), np.flatnonzero(flags & (~after | edge[1:])))
 
 
+def match_pieces(batches: list[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The repeated passages among pieces of text (_task, _row, _first, _piece) that hold all of their anchors.
+
+    Pieces of a split anchor also send one of each passage, with its fingerprint.
+    """
+    family, pieces = SuffixFamily(), []
+    names = ["_row", "_start", "_end", "_print", "_known"]
+    for batch in batches:
+        for rows, data, bounds in arrow_text.blocks(batch, 3):
+            counts = np.diff(bounds) - length + 1
+            ends = np.cumsum(counts)
+            start = np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends + counts, counts)
+            family.add(arrow_text.prints(arrow_text.prefix_sums(data), start, start + length))
+            pieces.append((rows.column(0).to_numpy() & 1 == 1, rows.column(1).to_numpy(),
+                           rows.column(2).to_numpy(), counts))
+    if not pieces:
+        return
+    shared, row, first, counts = (np.concatenate(x) for x in zip(*pieces))
+    begins = np.cumsum(counts) - counts
+    flags = family.flags()
+    low, high = _runs(flags, begins)
+    piece = np.searchsorted(begins, low, "right") - 1
+    shift = first[piece] - begins[piece]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(row[piece]), pa.array(low + shift, pa.int32()), pa.array(high + shift + length, pa.int32()),
+         pa.nulls(len(low), pa.int64()), pa.nulls(len(low), pa.bool_())], names=names)
+    if shared.any():
+        prints, entry = family.distinct()
+        for at in range(0, len(entry), 1_000_000):
+            some, hashes = entry[at:at + 1_000_000], prints[at:at + 1_000_000]
+            piece = np.searchsorted(begins, some, "right") - 1
+            some, hashes, piece = (x[shared[piece]] for x in (some, hashes, piece))
+            start = some - begins[piece] + first[piece]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[piece]), pa.array(start, pa.int32()), pa.array(start + length, pa.int32()),
+                 pa.array(hashes.view(np.int64)), pa.array(flags[some])], names=names)
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages that several tasks have seen, where none of a task's own was a repetition; sorted by fingerprint."""
     for table in arrow_text.whole_groups(batches, "_print"):
@@ -137,7 +175,8 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
     and ``remaining``, the other bytes in order.  A null text has no bytes;
     rows that repeat a text lose all of it if it is long enough, whether their
     keys differ or not.  Other columns are ignored and an empty table gives an
-    empty result.
+    empty result.  A task compares the pieces around one anchor at a time, besides
+    the batch that it reads.
     """
     if length <= ANCHOR:
         raise ValueError(f"passages need more than {ANCHOR} bytes")
@@ -188,40 +227,12 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
                     names=["_task", "_row", "_first", "_piece"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, pieces = SuffixFamily(), []
-        names = ["_row", "_start", "_end", "_print", "_known"]
-        for batch in batches:
-            for rows, data, bounds in arrow_text.blocks(batch, 3):
-                counts = np.diff(bounds) - length + 1
-                ends = np.cumsum(counts)
-                start = np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends + counts, counts)
-                family.add(arrow_text.prints(arrow_text.prefix_sums(data), start, start + length))
-                pieces.append((rows.column(0).to_numpy() & 1 == 1, rows.column(1).to_numpy(),
-                               rows.column(2).to_numpy(), counts))
-        if pieces:
-            shared, row, first, counts = (np.concatenate(x) for x in zip(*pieces))
-            begins = np.cumsum(counts) - counts
-            flags = family.flags()
-            low, high = _runs(flags, begins)
-            piece = np.searchsorted(begins, low, "right") - 1
-            shift = first[piece] - begins[piece]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[piece]), pa.array(low + shift, pa.int32()), pa.array(high + shift + length, pa.int32()),
-                 pa.nulls(len(low), pa.int64()), pa.nulls(len(low), pa.bool_())], names=names)
-            if shared.any():
-                prints, entry = family.distinct()
-                for at in range(0, len(entry), 1_000_000):
-                    some, hashes = entry[at:at + 1_000_000], prints[at:at + 1_000_000]
-                    piece = np.searchsorted(begins, some, "right") - 1
-                    some, hashes, piece = (x[shared[piece]] for x in (some, hashes, piece))
-                    start = some - begins[piece] + first[piece]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(row[piece]), pa.array(start, pa.int32()), pa.array(start + length, pa.int32()),
-                         pa.array(hashes.view(np.int64)), pa.array(flags[some])], names=names)
+        for table in arrow_text.whole_groups(batches, "_task"):
+            yield from match_pieces(table.to_batches(), length)
 
     found = (packed.join(wanted, "_row").select("_row", "_packed", "_places")
              .mapInArrow(cut, "_task long, _row long, _first int, _piece binary")
-             .repartition("_task")
+             .repartition("_task").sortWithinPartitions("_task")
              .mapInArrow(match, "_row long, _start int, _end int, _print long, _known boolean"))
     if split:
         found = found.checkpoint()

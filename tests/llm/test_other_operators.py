@@ -153,6 +153,8 @@ def test_mix_meets_its_targets(spark):
     got = mixing.mix_sources(df, "doc_id", "text", "source").collect()
     again = mixing.mix_sources(df.repartition(7), "doc_id", "text", "source").collect()
     assert sorted(got, key=lambda x: x.doc_id) == sorted(again, key=lambda x: x.doc_id)
+    starts = [x.positions[0] if x.positions else 2 for x in got]
+    assert starts == sorted(starts)
     sizes, targets, taken = {}, {}, {}
     for x in got:
         sizes[x.source] = sizes.get(x.source, 0) + x.size
