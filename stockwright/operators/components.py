@@ -12,12 +12,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is its smallest node.  Each round hangs every node's greater
     neighbours, then the node itself and its lesser ones, from the least of
     them, until only stars are left; rounds grow with the logarithm of the
-    longest path.  Sums over a node's neighbours are combined before the
-    shuffle, and each round's edges are checkpointed.  An empty graph has no
-    rows.
+    longest path.  Minima over a node's neighbours are combined before the
+    shuffle and written, so that Spark can split a node with very many
+    neighbours in the join, and each round's edges are checkpointed.  An empty
+    graph has no rows.
     """
     def least(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("u").agg(F.min("v").alias("m"))
+        return pairs.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
 
     def state(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
