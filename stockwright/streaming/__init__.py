@@ -1,5 +1,6 @@
 """Structured Streaming jobs: landed pages applied as they arrive."""
 
 from stockwright.streaming.page_stream import streaming_sync, streaming_sync_paths
+from stockwright.streaming.stock_alerts import stock_alerts
 
-__all__ = ["streaming_sync", "streaming_sync_paths"]
+__all__ = ["stock_alerts", "streaming_sync", "streaming_sync_paths"]

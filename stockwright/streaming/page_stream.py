@@ -79,22 +79,35 @@ def newest_records(records: DataFrame) -> DataFrame:
                        ["time", "landed_at", "page_id", "batch", "record_pos"]).drop("_key"))
 
 
-def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder: str, per_batch: int = 0) -> None:
-    """Read the page files that have arrived since the last run, in micro-batches."""
+def page_states(parsed: DataFrame, batch: int) -> DataFrame:
+    """What a batch found of its pages, with the text of those that are not well-formed."""
+    return latest_pages(parsed.drop("records").withColumns({
+        "payload": F.when(~F.col("well_formed"), F.col("payload")), "batch": F.lit(batch)}))
+
+
+def record_versions(parsed: DataFrame, batch: int) -> DataFrame:
+    """The newest version of each record in a batch."""
+    return newest_records(pg.explode_records(parsed).withColumns({
+        "id": F.coalesce(*[ent.r(key) for key in ("TxnID", "ListID") if key in parsed.schema["records"].dataType
+                           .elementType["rec"].dataType.names]),
+        "time": normalize_timestamp(ent.r("TimeModified")), "batch": F.lit(batch)}))
+
+
+def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder: str,
+                  keep: dict[str, Callable[[DataFrame, int], DataFrame]], per_batch: int = 0) -> None:
+    """Read the page files that have arrived since the last run, in micro-batches.
+
+    ``keep`` names what is stored of each batch, and makes it from the parsed pages.
+    """
     notes = f"{folder}/arrivals"
     note_arrivals(spark, source, notes, per_batch)
-    key = "TxnID" if table is pg.TXN_PAGES else "ListID"
 
     def store(arrived: DataFrame, batch: int) -> None:
         paths = [row.path for row in arrived.select("path").distinct().collect()]
         pages = spark.read.parquet(*paths) if paths else spark.createDataFrame([], PAGE)
         parsed = pg.parse_pages(pages, table, keep_payload=True).checkpoint()
-        found = parsed.drop("records").withColumns({
-            "payload": F.when(~F.col("well_formed"), F.col("payload")), "batch": F.lit(batch)})
-        records = pg.explode_records(parsed).withColumns({
-            "id": ent.r(key), "time": normalize_timestamp(ent.r("TimeModified")), "batch": F.lit(batch)})
-        write_once(latest_pages(found), f"{folder}/pages/batches", batch)
-        write_once(newest_records(records), f"{folder}/records/batches", batch)
+        for name, made in keep.items():
+            write_once(made(parsed, batch), f"{folder}/{name}/batches", batch)
 
     reader = (spark.readStream.schema("path string, modificationTime timestamp, length long")
               .option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true"))
@@ -122,7 +135,7 @@ def staged_table(spark: SparkSession, source: str, table: pg.PageTable, folder:
 
     Each record is on a page of its own, and the only other pages are those that failed.
     """
-    store_batches(spark, source, table, folder, per_batch)
+    store_batches(spark, source, table, folder, {"pages": page_states, "records": record_versions}, per_batch)
     failed = merge_batches(spark, f"{folder}/pages", latest_pages).where("failed")
     records = merge_batches(spark, f"{folder}/records", newest_records)
     one = records.select("page_id", "feed", "landed_at", "page_no", F.lit(True).alias("well_formed"),
