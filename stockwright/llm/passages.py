@@ -212,15 +212,17 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
             if split else F.col("_anchor").bitwiseAND(F.lit(-2)))
     wanted = (anchors.join(repeated, "_anchor").select("_row", task.alias("_task"), "_first", "_last").groupBy("_row")
               .agg(F.collect_list(F.struct("_task", "_first", "_last")).alias("_places")))
-    # texts cross the network compressed
-    packed = source.select("_row", "_key", "_text").mapInArrow(pack, f"_row long, _key {kind}, _packed binary")
+    # texts cross the network compressed, and once: both joins below read the same shuffle, for which
+    # the filter that an inner join adds has to be there for both
+    packed = (source.select("_row", "_key", "_text").mapInArrow(pack, f"_row long, _key {kind}, _packed binary")
+              .where("_row is not null"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for i in range(batch.num_rows):
-                data = unpack(batch.column(1)[i].as_py())
-                task, first, last = batch.column(2)[i].values.flatten()
+                data = unpack(batch.column(2)[i].as_py())
+                task, first, last = batch.column(3)[i].values.flatten()
                 pieces = [data[a:b + length] for a, b in zip(first.to_pylist(), last.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [task, pa.repeat(batch.column(0)[i], len(first)), first, pa.array(pieces, pa.binary())],
@@ -230,12 +232,11 @@ def remove_repeated_passages(df: DataFrame, key: str, text: str, length: int = 2
         for table in arrow_text.whole_groups(batches, "_task"):
             yield from match_pieces(table.to_batches(), length)
 
-    found = (packed.join(wanted, "_row").select("_row", "_packed", "_places")
+    found = (packed.join(wanted, "_row").select("_row", "_key", "_packed", "_places")
              .mapInArrow(cut, "_task long, _row long, _first int, _piece binary")
              .repartition("_task").sortWithinPartitions("_task")
              .mapInArrow(match, "_row long, _start int, _end int, _print long, _known boolean"))
     if split:
-        found = found.checkpoint()
         met = (found.where("_print is not null").repartition("_print").sortWithinPartitions("_print")
                .mapInArrow(_meet, "_row long, _start int, _end int"))
         found = found.where("_print is null").select("_row", "_start", "_end").unionByName(met)
