@@ -59,7 +59,8 @@ def trailing_year_demand(spark: SparkSession, folder: str,
     inventory, orders, lines, _ = _inputs(spark, folder)
     days = derived_table(spark, folder, ["order_state", "order_line_state"], "daily-demand",
                          lambda: rp.daily_demand(orders, lines))
-    return rp.demand_from_days(inventory, days, as_of).select("item_list_id", F.col("t_dec").cast("double").alias("demand"))
+    return rp.demand_from_days(inventory, days, as_of).select(
+        "item_list_id", F.col("t_dec").cast("double").alias("demand"))
 
 
 def reorder_point_direct(spark: SparkSession, folder: str,

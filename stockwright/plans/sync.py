@@ -688,7 +688,8 @@ def append_links(spark: SparkSession, pages: DataFrame, table: str, run: str) ->
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every transaction record in accepted pages appended to the folder's link table."""
     source = table_path(folder, pg.TXN_PAGES.name)
-    place = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stockwright-appended/{hashlib.sha1(source.encode()).hexdigest()}"
+    tag = hashlib.sha1(source.encode()).hexdigest()
+    place = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stockwright-appended/{tag}"
     return append_links(spark, pg.read_pages(spark, folder, pg.TXN_PAGES), place, state_of(spark, source))
 
 

@@ -16,7 +16,8 @@ LEVELS = ["in_stock", "on_order", "reorder_point", "product_type"]
 def latest_levels(levels: DataFrame) -> DataFrame:
     """One row for each item and time: the version that landed last."""
     return (levels.groupBy("list_id", "valid_from")
-            .agg(F.max_by(F.struct(*LEVELS, "arrival"), F.struct("arrival")).alias("v")).select("list_id", "valid_from", "v.*"))
+            .agg(F.max_by(F.struct(*LEVELS, "arrival"), F.struct("arrival")).alias("v"))
+            .select("list_id", "valid_from", "v.*"))
 
 
 def stock_levels(parsed: DataFrame, batch: int) -> DataFrame:
@@ -36,7 +37,8 @@ def alerts(levels: DataFrame) -> DataFrame:
             .withColumn("before", F.coalesce(F.lag("low").over(in_time), F.lit(False)))
             .withColumn("low_until", F.min(F.when(~F.col("low"), F.col("valid_from"))).over(after))
             .where("low and not before")
-            .select("list_id", F.col("valid_from").alias("low_from"), "low_until", "in_stock", "on_order", "reorder_point"))
+            .select("list_id", F.col("valid_from").alias("low_from"), "low_until", "in_stock", "on_order",
+                    "reorder_point"))
 
 
 def stock_alerts(spark: SparkSession, folder: str, state_dir: str | None = None, per_batch: int = 0) -> DataFrame:
