@@ -1,12 +1,13 @@
 """The page stream: item, transaction and customer pages applied as their files land.
 
-Every run lists the page files and notes those that are new, or have another
-time or size than when they were read, so a file that was replaced counts again.  A
-stream reads these notes, and each micro-batch is parsed once, cut down to the
-newest version of each record and stored under its batch number.  Spark
-remembers in the stream's checkpoint which notes it has read, and a batch that
-was stored before is not stored again, so a run that dies at any point goes on
-where it stopped.
+Every run lists the page files and notes those that are new.  If one has another
+time or size than when it was read, it was replaced; what its old rows changed
+cannot be taken back, so the stream begins anew with the files that are there.
+Files that are gone, such as archived ones, stay applied.  A stream reads these
+notes, and each micro-batch is parsed once, cut down to the newest version of
+each record and stored under its batch number.  Spark remembers in the stream's
+checkpoint which notes it has read, and a batch that was stored before is not
+stored again, so a run that dies at any point goes on where it stopped.
 
 Batches that arrived since the last run are then merged with the versions kept
 so far, which are as many as there are records, not pages.  From these the same
@@ -63,6 +64,19 @@ def note_arrivals(spark: SparkSession, source: str, notes: str, per_batch: int =
                    maxRecordsPerFile=per_batch)
 
 
+def current_state(spark: SparkSession, source: str, folder: str) -> str:
+    """The folder of the stream's present run through the files; a replaced file begins another."""
+    begun = len(finished(spark, f"{folder}/restarts"))
+    notes = finished(spark, f"{folder}/{begun}/arrivals")
+    if notes:
+        known = spark.read.parquet(*notes.values())
+        here = files_of(spark, source)
+        if not here.join(known, "path", "left_semi").join(known, here.columns, "left_anti").isEmpty():
+            write_once(here, f"{folder}/restarts", begun)
+            begun += 1
+    return f"{folder}/{begun}"
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """What the latest batch found of each page."""
     return ent.latest(pages, "page_id", ["batch"])
@@ -94,11 +108,13 @@ def record_versions(parsed: DataFrame, batch: int) -> DataFrame:
 
 
 def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder: str,
-                  keep: dict[str, Callable[[DataFrame, int], DataFrame]], per_batch: int = 0) -> None:
+                  keep: dict[str, Callable[[DataFrame, int], DataFrame]], per_batch: int = 0) -> str:
     """Read the page files that have arrived since the last run, in micro-batches.
 
     ``keep`` names what is stored of each batch, and makes it from the parsed pages.
+    Returns the folder where it lies.
     """
+    folder = current_state(spark, source, folder)
     notes = f"{folder}/arrivals"
     note_arrivals(spark, source, notes, per_batch)
 
@@ -115,6 +131,7 @@ def store_batches(spark: SparkSession, source: str, table: pg.PageTable, folder:
         reader = reader.option("maxFilesPerTrigger", 1)
     (reader.parquet(notes).writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/progress")
      .trigger(availableNow=True).start().awaitTermination())
+    return folder
 
 
 def merge_batches(spark: SparkSession, folder: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -135,7 +152,7 @@ def staged_table(spark: SparkSession, source: str, table: pg.PageTable, folder:
 
     Each record is on a page of its own, and the only other pages are those that failed.
     """
-    store_batches(spark, source, table, folder, {"pages": page_states, "records": record_versions}, per_batch)
+    folder = store_batches(spark, source, table, folder, {"pages": page_states, "records": record_versions}, per_batch)
     failed = merge_batches(spark, f"{folder}/pages", latest_pages).where("failed")
     records = merge_batches(spark, f"{folder}/records", newest_records)
     one = records.select("page_id", "feed", "landed_at", "page_no", F.lit(True).alias("well_formed"),

@@ -50,7 +50,7 @@ def stock_alerts(spark: SparkSession, folder: str, state_dir: str | None = None,
     low_until (null while the item is low), in_stock, on_order, reorder_point.
     """
     place = f"{state_dir or default_state_dir(spark, folder)}/stock-alerts"
-    store_batches(spark, f"{folder.rstrip('/')}/{pg.ITEM_PAGES.name}.parquet", pg.ITEM_PAGES, place,
+    place = store_batches(spark, f"{folder.rstrip('/')}/{pg.ITEM_PAGES.name}.parquet", pg.ITEM_PAGES, place,
                   {"pages": page_states, "levels": stock_levels}, per_batch)
     landed = merge_batches(spark, f"{place}/levels", latest_levels)
     stored = read_table(spark, folder, "inventory_state").select(

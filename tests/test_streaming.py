@@ -60,7 +60,7 @@ def _assert_same_tables(spark, a, b):
 
 
 def _pages_by_batch(spark, state, name):
-    batches = finished(spark, f"{state}/{name}/pages/batches")
+    batches = finished(spark, f"{state}/{name}/0/pages/batches")
     return [spark.read.parquet(batches[n]).count() for n in sorted(batches, key=int)]
 
 
@@ -82,7 +82,7 @@ def test_runs_read_only_what_is_new_and_end_as_a_batch_sync(spark, data_root):
     _assert_same_tables(spark, ps.streaming_sync_paths(spark, root, state), paths)
     assert len(_pages_by_batch(spark, state, "item_pages")) == 3
     # batches that come again, as after a lost checkpoint, are not applied twice
-    shutil.rmtree(f"{state}/item_pages/progress")
+    shutil.rmtree(f"{state}/item_pages/0/progress")
     _assert_same_tables(spark, ps.streaming_sync_paths(spark, root, state), paths)
 
 
@@ -118,6 +118,8 @@ def test_a_replaced_file_counts(spark, data_root):
     assert sync_once() == (["third"], dt.datetime(2026, 6, 3, 10))
     land("b", 2, PAGE.format(day="01", name="older"))
     assert sync_once() == (["third"], dt.datetime(2026, 6, 3, 10))
+    land("a", 1, PAGE.format(day="02", name="corrected"))  # what the file said before is gone
+    assert sync_once() == (["corrected"], dt.datetime(2026, 6, 2, 10))
 
 
 def test_nothing_has_landed_yet(spark, data_root):
