@@ -23,7 +23,7 @@ from stockwright.operators.components import connected_components
 # Vectors that the centres are fitted on at most; all vectors are assigned and compared.
 MAX_SAMPLE = 16_384
 MAX_CELLS = 1_024
-CELL_SIZE = 250
+CELL_SIZE = 2_000
 BLOCK_SIZE = 2_048
 
 
